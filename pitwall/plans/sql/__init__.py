@@ -29,3 +29,8 @@ def available() -> list[str]:
 def statement(name: str) -> str:
     """The full statement of ``name`` with shared sub-statements expanded."""
     return _TOKEN.sub(lambda m: "(" + statement("_" + m.group(1)) + ")", _raw(name))
+
+
+def expand(text: str) -> str:
+    """Expand shared sub-statement tokens inside any statement text."""
+    return _TOKEN.sub(lambda m: "(" + statement("_" + m.group(1)) + ")", text)
