@@ -197,30 +197,43 @@ def _log_loss(scored: DataFrame, label: str) -> float:
 
 def train_mlp(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL,
               hidden: Sequence[int] = (128, 64, 32), holdout: float = 0.15,
-              candidates: Sequence[int] = (25, 50, 100), seed: int = SEED) -> PipelineModel:
+              checkpoints: Sequence[int] = (25, 50, 100), seed: int = SEED) -> PipelineModel:
     """Feed-forward network with the given hidden layers on standardised
-    inputs. The iteration budget is chosen by log loss on the latest
-    ``holdout`` share of training rows (by race date), then the network is
-    refit on all training rows."""
-    cutoff = train.agg(F.percentile_approx(F.col("race_date").cast("long"), 1 - holdout, 10000)).first()[0]
-    fit_part = train.filter(F.col("race_date").cast("long") <= cutoff)
-    hold_part = train.filter(F.col("race_date").cast("long") > cutoff)
-
-    def fit(data: DataFrame, iters: int) -> PipelineModel:
-        scaler = Standardizer.fit(data, inputs)
-        mlp = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=label,
-                                             layers=[len(inputs), *hidden, 2],
-                                             maxIter=iters, blockSize=32, seed=seed)
-        return Pipeline(stages=[scaler.as_stage(), _assembler(inputs), mlp]).fit(data)
-
-    best_iters = candidates[-1]
-    if hold_part.limit(1).count() and fit_part.limit(1).count():
-        losses = {}
-        for iters in candidates:
-            scored = with_probability(fit(fit_part, iters).transform(hold_part))
-            losses[iters] = _log_loss(scored, label)
-        best_iters = min(losses, key=lambda k: (losses[k], k))
-    return fit(train, best_iters)
+    inputs, stopped early on a holdout.
+
+    The latest ``holdout`` share of training rows (by race date) is held
+    out. The network trains on the rest, continuing from its own weights up
+    to each iteration count in ``checkpoints``; the weights with the lowest
+    holdout log loss are kept. Without holdout rows the network trains on
+    all rows for the largest count.
+    """
+    when = F.unix_seconds(F.col("race_date").cast("timestamp"))
+    cutoff = train.agg(F.percentile_approx(when, 1 - holdout, 10000)).first()[0]
+    fit_part = train.filter(when <= cutoff)
+    hold_part = train.filter(when > cutoff)
+    if not (hold_part.limit(1).count() and fit_part.limit(1).count()):
+        fit_part, hold_part, checkpoints = train, None, [max(checkpoints)]
+    scaler = Standardizer.fit(fit_part, inputs)
+    prefix = PipelineModel(stages=[scaler.as_stage(), _assembler(inputs)])
+    fit_vec = prefix.transform(fit_part).select(VECTOR, label).persist()
+    layers = [len(inputs), *hidden, 2]
+    best, best_loss, weights, done = None, float("inf"), None, 0
+    for target in sorted(checkpoints):
+        mlp = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=label, layers=layers,
+                                             maxIter=target - done, blockSize=32, seed=seed)
+        if weights is not None:
+            mlp.setInitialWeights(weights)
+        net = mlp.fit(fit_vec)
+        weights, done = net.weights, target
+        model = PipelineModel(stages=[*prefix.stages, net])
+        if hold_part is None:
+            best = model
+            break
+        loss = _log_loss(with_probability(model.transform(hold_part)), label)
+        if loss < best_loss:
+            best, best_loss = model, loss
+    fit_vec.unpersist()
+    return best
 
 
 def with_probability(scored: DataFrame) -> DataFrame:

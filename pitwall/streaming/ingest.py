@@ -26,13 +26,31 @@ from pitwall.sources.schemas import ENTRIES, RACE_MANIFESTS
 from pitwall.sources.tables import RaceFeeds, read_feeds, table_path
 
 
+def _fs_path(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def manifest_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Manifests landing under ``path`` as a Parquet file stream.
+
+    A landing folder is watched as a whole; a single landed file is watched
+    through its folder, restricted to that file name.
+    """
+    reader = spark.readStream.schema(RACE_MANIFESTS.schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, hpath = _fs_path(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+    return reader.parquet(path)
+
+
 def feeds_for_events(feeds: RaceFeeds, events: DataFrame) -> RaceFeeds:
     """The feeds restricted to the given event ids."""
     ids = events.select("event_id").distinct()
@@ -67,10 +85,8 @@ def start_ingest(spark: SparkSession, root: str, entries_path: str, checkpoint:
     a Parquet file stream; with ``available_now`` the stream drains what has
     landed and stops.
     """
-    reader = spark.readStream.schema(RACE_MANIFESTS.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    manifests = reader.parquet(manifests_path or table_path(root, RACE_MANIFESTS.name))
+    manifests = manifest_stream(spark, manifests_path or table_path(root, RACE_MANIFESTS.name),
+                                max_files_per_trigger)
     feeds = read_feeds(spark, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
