@@ -31,6 +31,7 @@ from pitwall.functions.columns import (
     slope_over,
     tire_strategy_score,
 )
+from pitwall.session import materialize
 from pitwall.sources.schemas import ENTRIES_COLUMNS, FEATURE_COLUMNS
 
 SCOPE = ["series_id"]
@@ -284,13 +285,19 @@ def add_season_features(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFram
     return points_gap_to_leader(df, scope)
 
 
-def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized: bool = True) -> DataFrame:
     """Entries plus the 29 feature columns, in their documented order.
 
     Rows without a team or circuit are left out of the result (team and
     circuit statistics are undefined for them), and remaining gaps are filled:
     both trends with 0, circuit podiums with 0, circuit mean finish with 10,
     and circuit difficulty and both speeds with their column means.
+
+    The column means need a pass over the finished features before the fill.
+    With ``materialized`` the unfilled features are written once under the
+    checkpoint folder and both the means and the fill read them, so the
+    entries and their windows are computed once; without it the plan stays
+    lazy and computes them for each of the two passes.
     """
     df = entries.filter(F.col(DRIVER).isNotNull())
     df = add_driver_features(df, scope)
@@ -303,4 +310,6 @@ def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     df = df.filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
     df = df.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS)
     df = fill_constants(df)
+    if materialized:
+        df = materialize(df, "features-unfilled")
     return fill_means(df)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.collect import assemble_entries
-from pitwall.session import ensure_checkpoint_dir
+from pitwall.session import materialize
 from pitwall.sources.files import ENTRIES_PARTITIONS, read_entries, write_entries
 from pitwall.sources.schemas import ENTRY_KEY, RACE_KEY
 from pitwall.sources.tables import RaceFeeds
@@ -77,7 +77,7 @@ def backfill_races(existing: DataFrame, required: DataFrame, feeds: RaceFeeds) -
     """Add every required race missing from ``existing`` that the feeds can
     build; races already present are untouched and races without data add
     nothing."""
-    built = build_races(feeds, missing_races(existing, required))
+    built = materialize(build_races(feeds, missing_races(existing, required)), "backfill-batch")
     return replace_races(existing, built)
 
 
@@ -87,7 +87,7 @@ def upsert_stored(spark: SparkSession, existing_path: str, new: DataFrame, out_p
     the files it reads."""
     if existing_path.rstrip("/") == out_path.rstrip("/"):
         raise ValueError("the merged table must be written to a new location")
-    merged = upsert_entries(read_entries(spark, existing_path), new)
+    merged = upsert_entries(read_entries(spark, existing_path), materialize(new, "upsert-batch"))
     write_entries(merged, out_path)
     return read_entries(spark, out_path)
 
@@ -97,14 +97,14 @@ def replace_stored_races(spark: SparkSession, path: str, new: DataFrame) -> Data
     rewriting only the (series, season) partitions they fall in.
 
     The replacement content of those partitions (their surviving rows plus the
-    new ones) is checkpointed first, so the overwrite never reads the files it
-    replaces. Returns the stored table.
+    new ones) is written under the checkpoint folder first, so the overwrite
+    never reads the files it replaces. Returns the stored table.
     """
-    ensure_checkpoint_dir(spark)
     stored = read_entries(spark, path)
+    new = materialize(new.select(*stored.columns), "replacement-batch")
     parts = new.select(*ENTRIES_PARTITIONS).distinct()
     affected = stored.join(parts, on=ENTRIES_PARTITIONS, how="left_semi")
-    content = replace_races(affected, new.select(*stored.columns)).checkpoint(eager=True)
+    content = materialize(replace_races(affected, new), "entries-replacement")
     write_entries(content, path, overwrite_partitions=True)
     return read_entries(spark, path)
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.session import ensure_checkpoint_dir
+from pitwall.session import materialize
 
 
 def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str],
@@ -25,16 +25,15 @@ def running_totals(df: DataFrame, order: Sequence[Column], values: Sequence[str]
     ``group`` up to and including the current row in ``order``.
 
     ``buckets`` defaults to the session's shuffle partition count. The
-    bucketed rows are checkpointed so that the bucket of every row is fixed
-    before the two passes (local sums and bucket totals) read it.
+    bucketed rows are written under the checkpoint folder so that the bucket
+    of every row is fixed before the two passes (local sums and bucket totals)
+    read it.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = list(group)
-    ranged = (df.repartitionByRange(buckets, *[F.col(g) for g in group], *order)
-              .withColumn("_bucket", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(df.repartitionByRange(buckets, *[F.col(g) for g in group], *order)
+                         .withColumn("_bucket", F.spark_partition_id()), "running-totals")
     local_w = (Window.partitionBy(*group, "_bucket").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import collect
+from pitwall.session import materialize
 from pitwall.sources import tables
 from pitwall.sources.files import write_entries
 
@@ -27,6 +28,12 @@ def entries(spark: SparkSession, root: str, as_of=None, layout: str = "full") ->
                                     as_of=as_of, layout=layout)
 
 
+def entries_once(spark: SparkSession, root: str) -> DataFrame:
+    """The entries table written once under the checkpoint folder, for jobs
+    that read it more than once: the laps are then reduced a single time."""
+    return materialize(entries(spark, root), "entries")
+
+
 def build_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """One row per driver per race with lap, result and weather statistics.
 

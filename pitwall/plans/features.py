@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import features as feat
 from pitwall.plans.collection import entries as build_entries_table
+from pitwall.session import materialize
 from pitwall.sources.schemas import ENTRY_KEY
 
 KEY = ["series_id", "year", "race_name", "driver_abbreviation"]
@@ -143,5 +144,5 @@ def fill_feature_gaps(spark: SparkSession, root: str) -> DataFrame:
     df = feat.circuit_difficulty(df)
     cols = ["performance_trend", "qualifying_trend", "circuit_historical_podiums",
             "circuit_historical_avg_finish", "circuit_difficulty", "avg_speed", "max_speed"]
-    df = df.select(*ENTRY_KEY, *cols)
-    return feat.fill_means(feat.fill_constants(df)).select(*KEY, *cols)
+    df = materialize(feat.fill_constants(df.select(*ENTRY_KEY, *cols)), "feature-gaps")
+    return feat.fill_means(df).select(*KEY, *cols)

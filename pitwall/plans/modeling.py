@@ -20,7 +20,8 @@ from pitwall.operators import models as ml
 from pitwall.operators import reports as rep
 from pitwall.operators.features import add_features
 from pitwall.plans.collection import entries as build_entries_table
-from pitwall.session import scratch_path
+from pitwall.plans.collection import entries_once
+from pitwall.session import materialize, scratch_path
 from pitwall.sources.files import read_csv, write_csv
 from pitwall.sources.schemas import ENTRY_KEY, LABEL, MODEL_INPUTS
 
@@ -38,12 +39,17 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return add_features(build_entries_table(spark, root))
 
 
-def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
-    """Model matrix with median-filled inputs and a train/test split,
-    cached because every learner reads it."""
-    matrix = ml.model_matrix(_features(spark, root), keep=[*ENTRY_KEY, "race_date"])
+def prepared_from(features: DataFrame, test_year: int = TEST_YEAR) -> DataFrame:
+    """Model matrix with median-filled inputs and a train/test split, written
+    once because every learner reads it."""
+    matrix = ml.model_matrix(features, keep=[*ENTRY_KEY, "race_date"])
     filled = ml.fill_medians(matrix, MODEL_INPUTS)
-    return ml.temporal_split(filled, test_year).persist()
+    return materialize(ml.temporal_split(filled, test_year), "model-matrix")
+
+
+def prepared(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
+    """The prepared model matrix of the feeds under ``root``."""
+    return prepared_from(_features(spark, root), test_year)
 
 
 def _train(data: DataFrame) -> DataFrame:
@@ -205,7 +211,7 @@ def latest_snapshot(spark: SparkSession, root: str, year: int = TEST_YEAR) -> Da
 def attach_circuit_record(spark: SparkSession, root: str, year: int = TEST_YEAR,
                           pattern: str = DEFAULT_CIRCUIT_PATTERN) -> DataFrame:
     """Each active driver's record at circuits matching ``pattern``."""
-    entries = build_entries_table(spark, root)
+    entries = entries_once(spark, root)
     return fc.circuit_record(entries, fc.active_drivers(entries, year), pattern)
 
 
@@ -222,7 +228,7 @@ def name_contains(spark: SparkSession, root: str, column: str = "circuit_name",
 def build_scenario(spark: SparkSession, root: str, year: int = TEST_YEAR,
                    pattern: str = DEFAULT_CIRCUIT_PATTERN) -> DataFrame:
     """One model-ready row per active driver for a coming race."""
-    entries = build_entries_table(spark, root)
+    entries = entries_once(spark, root)
     return fc.build_scenario(add_features(entries), entries, year, pattern)
 
 
@@ -233,15 +239,17 @@ def align_features(spark: SparkSession, root: str,
 
 
 def forecast(entries: DataFrame, model: PipelineModel, year: int, pattern: str,
-             n: int | None = None) -> DataFrame:
+             n: int | None = None, features: DataFrame | None = None) -> DataFrame:
     """Ranked podium probabilities of every active driver for a coming race
     at the circuit matching ``pattern``.
 
     The scenario's inputs are aligned to the model's input order, remaining
     NULLs are filled with the scenario batch's own medians, and drivers are
-    ranked per championship by probability, then driver code.
+    ranked per championship by probability, then driver code. ``features``
+    (default: computed from ``entries``) is the feature table of ``entries``.
     """
-    scenario = fc.build_scenario(add_features(entries), entries, year, pattern)
+    features = features if features is not None else add_features(entries)
+    scenario = fc.build_scenario(features, entries, year, pattern)
     assembler = next(s for s in model.stages if hasattr(s, "getInputCols"))
     names = assembler.getInputCols()
     aligned = fc.align_features(scenario, names, keep=["series_id", "driver_abbreviation", "team_name"])
@@ -264,12 +272,13 @@ def forecast_podium(spark: SparkSession, root: str, year: int = TEST_YEAR,
     ``out`` (default: a fresh folder under the checkpoint directory) and the
     written file is returned as read back.
     """
-    entries = build_entries_table(spark, root)
+    entries = entries_once(spark, root)
+    feats = add_features(entries)
     if model_path:
         model = ml.load_model(model_path, "forest")
     else:
-        model = ml.train_forest(_train(prepared(spark, root, year)))
-    ranked = forecast(entries, model, year, pattern)
+        model = ml.train_forest(_train(prepared_from(feats, year)))
+    ranked = forecast(entries, model, year, pattern, features=feats)
     out = out or scratch_path(spark, "forecast")
     write_csv(ranked, out)
     return read_csv(spark, out, schema=(

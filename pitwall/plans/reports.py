@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitwall.operators import features as feat
 from pitwall.operators import reports as rep
 from pitwall.plans.collection import entries as build_entries_table
+from pitwall.plans.collection import entries_once
 from pitwall.sources import tables
 
 DEFAULT_YEAR = 2025
@@ -35,7 +36,7 @@ def season_summary(spark: SparkSession, root: str) -> DataFrame:
 def completeness(spark: SparkSession, root: str, years=range(2021, 2026),
                  field_size: int = rep.FIELD_SIZE) -> DataFrame:
     """Collected share of the expected entries per championship and season."""
-    return rep.completeness(_entries(spark, root), years, field_size)
+    return rep.completeness(entries_once(spark, root), years, field_size)
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -57,17 +58,17 @@ def wins_by_driver(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 def race_winners(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Numbered calendar of a season with each race's winner or N/A."""
-    return rep.race_winners(_entries(spark, root), year)
+    return rep.race_winners(entries_once(spark, root), year)
 
 
 def recent_races(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, n: int = 5) -> DataFrame:
     """The ``n`` latest races of a season per championship with winners."""
-    return rep.recent_races(_entries(spark, root), year, n)
+    return rep.recent_races(entries_once(spark, root), year, n)
 
 
 def race_podium(spark: SparkSession, root: str, race: tuple[int, int, str] | None = None) -> DataFrame:
     """The podium of one race (series_id, year, race_name)."""
-    entries = _entries(spark, root)
+    entries = entries_once(spark, root)
     if race is None:
         key = rep.latest_race(entries)
     else:
@@ -105,13 +106,13 @@ def select_races(spark: SparkSession, root: str) -> DataFrame:
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Per race collection status with season and overall totals."""
     feeds = tables.read_feeds(spark, root)
-    return rep.ingest_report(feeds.events, feeds.results, _entries(spark, root))
+    return rep.ingest_report(feeds.events, feeds.results, entries_once(spark, root))
 
 
 def form_leaderboard(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, n: int = 10) -> DataFrame:
     """Who is in form this season: season podiums, latest five-race form and
     career podium rate, top ``n`` per championship."""
-    entries = feat.recent_points(feat.recent_podiums(_entries(spark, root)))
+    entries = feat.recent_points(feat.recent_podiums(entries_once(spark, root)))
     return rep.form_leaderboard(entries, year, n)
 
 

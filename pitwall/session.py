@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every pitwall job relies on. ANSI mode stays on (Spark's default), so
 # every division whose denominator can be zero goes through ``try_divide``.
@@ -63,3 +63,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and return the
+    written table.
+
+    Used where one job reads an intermediate result more than once: the result
+    is computed once, and later reads start from the written files, so a lost
+    executor costs a re-read rather than a recomputation from the raw feeds.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
