@@ -135,17 +135,24 @@ def train_forest(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label:
                  num_trees: int = 200, max_depth: int = 15, min_leaf: int = 5,
                  seed: int = SEED) -> PipelineModel:
     """Random forest on unscaled inputs: 200 trees, depth 15, at least five
-    rows per leaf, square-root feature sampling."""
+    rows per leaf, square-root feature sampling.
+
+    Each row's current tree node is cached between levels (and checkpointed
+    every ten levels when a checkpoint folder is set), so deep trees do not
+    re-walk every tree from the root on each pass; the larger split-statistics
+    budget lets one pass over the rows split more nodes. Neither changes the
+    fitted trees."""
     rf = RandomForestClassifier(featuresCol=VECTOR, labelCol=label, numTrees=num_trees,
                                 maxDepth=max_depth, minInstancesPerNode=min_leaf,
-                                featureSubsetStrategy="sqrt", seed=seed)
+                                featureSubsetStrategy="sqrt", seed=seed,
+                                cacheNodeIds=True, maxMemoryInMB=1024)
     return Pipeline(stages=[_assembler(inputs), rf]).fit(train)
 
 
 def boosted_estimator(label: str = LABEL, seed: int = SEED, **params) -> GBTClassifier:
     defaults = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3}
     return GBTClassifier(featuresCol=VECTOR, labelCol=label, lossType="logistic", seed=seed,
-                         **{**defaults, **params})
+                         cacheNodeIds=True, **{**defaults, **params})
 
 
 def train_boosted(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL,
