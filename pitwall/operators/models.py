@@ -27,7 +27,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.operators.ordering import running_totals
+from pitwall.operators.ordering import exact_medians, running_totals
 from pitwall.sources.schemas import LABEL, MODEL_INPUTS
 
 ENTRY_KEY = ["series_id", "year", "race_name", "driver_abbreviation"]
@@ -57,12 +57,15 @@ def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True,
     """Median of each column's non-NULL values (0.0 for an all-NULL column).
 
     ``exact`` interpolates between the two middle values like a textbook
-    median; it keeps each column's distinct values in the aggregate buffer,
-    so for very large tables with many distinct values pass ``exact=False``
-    for ``percentile_approx`` at the given accuracy.
+    median, using a distributed count of each column's distinct values (see
+    :func:`pitwall.operators.ordering.exact_medians`); only one row per
+    column reaches the Spark driver. ``exact=False`` uses
+    ``percentile_approx`` at the given accuracy, a single pass.
     """
-    agg = [(F.median(c) if exact else F.percentile_approx(c, 0.5, accuracy)).alias(c) for c in cols]
-    row = df.agg(*agg).first()
+    if exact:
+        found = {r["column"]: r["median"] for r in exact_medians(df, cols).collect()}
+        return {c: float(found[c]) if found.get(c) is not None else 0.0 for c in cols}
+    row = df.agg(*[F.percentile_approx(c, 0.5, accuracy).alias(c) for c in cols]).first()
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in cols}
 
 

@@ -57,3 +57,37 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     numbered = running_totals(df.withColumn("_one", F.lit(1).cast("bigint")), order, ["_one"],
                               buckets=buckets, prefix="_rn")
     return numbered.withColumnRenamed("_rn_one", name).drop("_one")
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """One row per column of ``cols`` that has a non-NULL value: ``column``
+    and ``median``, the exact median interpolated between the two middle
+    values when the count is even.
+
+    No task holds a whole column: values are counted per distinct value (a
+    partial aggregate, so a value repeated across the table is combined in
+    each input task), the distinct values of every column are numbered in
+    one range-bucketed running count, and only the one or two rows at the
+    middle positions of each column are kept.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
+                                         F.col(c).cast("double").alias("value")) for c in cols]))
+    values = (df.select(pairs.alias("_kv")).select("_kv.column", "_kv.value")
+              .filter(F.col("value").isNotNull()))
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    cum = running_totals(counts, [F.col("value")], ["n"], group=["column"], buckets=buckets)
+    # One row per input column, so broadcasting the totals is bounded by ``cols``.
+    totals = counts.groupBy("column").agg(F.sum("n").alias("_total"))
+    # Positions (1-based) of the two middle values: equal when the count is odd.
+    located = (cum.join(F.broadcast(totals), on="column", how="inner")
+               .withColumn("_lo", F.floor((F.col("_total") + 1) / 2))
+               .withColumn("_hi", F.floor(F.col("_total") / 2) + 1)
+               .withColumn("_first", F.col("cum_n") - F.col("n") + 1))
+
+    def covers(pos: str):
+        return (F.col("_first") <= F.col(pos)) & (F.col(pos) <= F.col("cum_n"))
+
+    middle = located.filter(covers("_lo") | covers("_hi"))
+    return middle.groupBy("column").agg(
+        ((F.max(F.when(covers("_lo"), F.col("value")))
+          + F.max(F.when(covers("_hi"), F.col("value")))) / 2.0).alias("median"))

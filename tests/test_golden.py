@@ -244,3 +244,30 @@ def test_cv_of_nonpositive_mean_is_zero(spark):
 def test_lap_seconds_keep_minutes(spark):
     laps = spark.createDataFrame([(1, "Y", 1, 125432, "SOFT", None, None)], LAPS_SCHEMA)
     assert math.isclose(collect.valid_laps(laps).first().lap_seconds, 125.432)
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 7])
+def test_exact_medians_match_brute_force(spark, buckets):
+    import random
+
+    import numpy as np
+
+    from pitwall.operators.ordering import exact_medians
+
+    rng = random.Random(buckets)
+    rows = []
+    for i in range(101):
+        rows.append((
+            float(rng.randint(-5, 5)),                     # many ties
+            rng.random() * 100 if i % 4 else None,         # NULLs, even count left
+            1.0 if i == 50 else None,                      # one value
+            None,                                          # no value at all
+            float(i % 2),                                  # two values, half each
+        ))
+    cols = ["ties", "gappy", "single", "empty", "halves"]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
+    got = {r["column"]: r["median"] for r in exact_medians(df, cols, buckets=buckets).collect()}
+    assert "empty" not in got
+    for c in cols[:3] + cols[4:]:
+        values = [r[cols.index(c)] for r in rows if r[cols.index(c)] is not None]
+        assert got[c] == approx(float(np.median(values)), rel=1e-12), c
