@@ -62,186 +62,260 @@ def trailing(w: Window, n: int) -> Window:
     return w.rowsBetween(1 - n, Window.currentRow)
 
 
+
+# Each feature is a mapping from column name to expression, so that many
+# features are added in one ``withColumns`` call: the plan is analysed once per
+# stage rather than once per column, and window expressions that share a
+# partitioning and order are evaluated by one window operator.
+Columns = dict[str, Column]
+
+
+def recent_podiums_columns(sizes: Sequence[int] = (5, 3), scope: Sequence[str] = SCOPE) -> Columns:
+    w = driver_window(scope)
+    return {f"recent_podiums_{n}": F.sum("on_podium").over(trailing(w, n)).cast("bigint") for n in sizes}
+
+
 def recent_podiums(df: DataFrame, sizes: Sequence[int] = (5, 3),
                    scope: Sequence[str] = SCOPE) -> DataFrame:
     """``recent_podiums_<n>``: podiums in the driver's last n entries."""
+    return df.withColumns(recent_podiums_columns(sizes, scope))
+
+
+def recent_points_columns(sizes: Sequence[int] = (5, 3), scope: Sequence[str] = SCOPE) -> Columns:
     w = driver_window(scope)
-    for n in sizes:
-        df = df.withColumn(f"recent_podiums_{n}", F.sum("on_podium").over(trailing(w, n)).cast("bigint"))
-    return df
+    return {f"recent_points_avg_{n}": F.avg("points_scored").over(trailing(w, n)) for n in sizes}
 
 
 def recent_points(df: DataFrame, sizes: Sequence[int] = (5, 3),
                   scope: Sequence[str] = SCOPE) -> DataFrame:
     """``recent_points_avg_<n>``: mean non-NULL points over the last n entries."""
+    return df.withColumns(recent_points_columns(sizes, scope))
+
+
+def recent_finish_columns(sizes: Sequence[int] = (5, 3), scope: Sequence[str] = SCOPE) -> Columns:
     w = driver_window(scope)
-    for n in sizes:
-        df = df.withColumn(f"recent_points_avg_{n}", F.avg("points_scored").over(trailing(w, n)))
-    return df
+    finish = F.col("finish_position").cast("double")
+    return {f"recent_finish_avg_{n}": F.avg(finish).over(trailing(w, n)) for n in sizes}
 
 
 def recent_finish(df: DataFrame, sizes: Sequence[int] = (5, 3),
                   scope: Sequence[str] = SCOPE) -> DataFrame:
     """``recent_finish_avg_<n>``: mean finish over the last n entries, the
     unclassified sentinel included."""
-    w = driver_window(scope)
-    for n in sizes:
-        df = df.withColumn(f"recent_finish_avg_{n}",
-                           F.avg(F.col("finish_position").cast("double")).over(trailing(w, n)))
-    return df
+    return df.withColumns(recent_finish_columns(sizes, scope))
+
+
+def hot_streak_columns(size: int = 3, at_least: int = 2, scope: Sequence[str] = SCOPE) -> Columns:
+    podiums = F.sum("on_podium").over(trailing(driver_window(scope), size))
+    return {"is_hot_streak": (podiums >= at_least).cast("int")}
 
 
 def hot_streak(df: DataFrame, size: int = 3, at_least: int = 2,
                scope: Sequence[str] = SCOPE) -> DataFrame:
     """``is_hot_streak``: 1 with at least two podiums in the last three
     entries (not necessarily consecutive)."""
-    podiums = F.sum("on_podium").over(trailing(driver_window(scope), size))
-    return df.withColumn("is_hot_streak", (podiums >= at_least).cast("int"))
+    return df.withColumns(hot_streak_columns(size, at_least, scope))
+
+
+def entry_index_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    """``_entry_index``: 1, 2, ... along each driver's entries, the x of the trend slopes."""
+    return {"_entry_index": F.row_number().over(driver_window(scope)).cast("double")}
 
 
 def _entry_index(df: DataFrame, scope: Sequence[str]) -> DataFrame:
     if "_entry_index" in df.columns:
         return df
-    return df.withColumn("_entry_index", F.row_number().over(driver_window(scope)).cast("double"))
+    return df.withColumns(entry_index_columns(scope))
+
+
+def performance_trend_columns(size: int = 5, scope: Sequence[str] = SCOPE) -> Columns:
+    w = trailing(driver_window(scope), size)
+    return {"performance_trend": slope_over("points_scored", "_entry_index", w)}
 
 
 def performance_trend(df: DataFrame, size: int = 5, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``performance_trend``: least-squares slope of points against entry
     index over the last five entries; 0 with fewer than two entries or a NULL
     in the frame."""
-    df = _entry_index(df, scope)
+    return _entry_index(df, scope).withColumns(performance_trend_columns(size, scope))
+
+
+def recent_grid_columns(size: int = 5, scope: Sequence[str] = SCOPE) -> Columns:
     w = trailing(driver_window(scope), size)
-    return df.withColumn("performance_trend", slope_over("points_scored", "_entry_index", w))
+    return {f"recent_grid_avg_{size}": F.avg(F.col("grid_position").cast("double")).over(w)}
 
 
 def recent_grid(df: DataFrame, size: int = 5, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``recent_grid_avg_5``: mean grid slot over the last five entries."""
+    return df.withColumns(recent_grid_columns(size, scope))
+
+
+def qualifying_trend_columns(size: int = 5, scope: Sequence[str] = SCOPE) -> Columns:
     w = trailing(driver_window(scope), size)
-    return df.withColumn(f"recent_grid_avg_{size}",
-                         F.avg(F.col("grid_position").cast("double")).over(w))
+    return {"qualifying_trend": slope_over(F.col("grid_position").cast("double"), "_entry_index", w)}
 
 
 def qualifying_trend(df: DataFrame, size: int = 5, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``qualifying_trend``: slope of grid slot against entry index over the
     last five entries; negative means improving."""
-    df = _entry_index(df, scope)
-    w = trailing(driver_window(scope), size)
-    return df.withColumn("qualifying_trend",
-                         slope_over(F.col("grid_position").cast("double"), "_entry_index", w))
+    return _entry_index(df, scope).withColumns(qualifying_trend_columns(size, scope))
+
+
+def season_points_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = (Window.partitionBy(*scope, DRIVER, "year").orderBy(*_chrono())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return {"season_points_cumulative":
+            F.when(F.col("points_scored").isNotNull(), F.sum("points_scored").over(w))}
 
 
 def season_points(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``season_points_cumulative``: running points within the season. An
     entry with NULL points stays NULL; the total resumes after it."""
-    w = (Window.partitionBy(*scope, DRIVER, "year").orderBy(*_chrono())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn("season_points_cumulative",
-                         F.when(F.col("points_scored").isNotNull(), F.sum("points_scored").over(w)))
+    return df.withColumns(season_points_columns(scope))
+
+
+def circuit_history_columns(default_finish: float = 10.0, scope: Sequence[str] = SCOPE) -> Columns:
+    w = Window.partitionBy(*scope, DRIVER, "circuit_name").orderBy(*_chrono())
+    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
+    return {
+        "circuit_historical_podiums":
+            F.coalesce(F.sum("on_podium").over(earlier), F.lit(0)).cast("bigint"),
+        "circuit_historical_avg_finish":
+            F.coalesce(F.avg(F.col("finish_position").cast("double")).over(earlier),
+                       F.lit(float(default_finish))),
+        "circuit_experience": (F.row_number().over(w) - 1).cast("int"),
+    }
 
 
 def circuit_history(df: DataFrame, default_finish: float = 10.0,
                     scope: Sequence[str] = SCOPE) -> DataFrame:
     """Podiums, mean finish and visit count on the driver's earlier visits
     to the same circuit (0, ``default_finish`` and 0 without any)."""
-    w = Window.partitionBy(*scope, DRIVER, "circuit_name").orderBy(*_chrono())
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    return (df
-            .withColumn("circuit_historical_podiums",
-                        F.coalesce(F.sum("on_podium").over(earlier), F.lit(0)).cast("bigint"))
-            .withColumn("circuit_historical_avg_finish",
-                        F.coalesce(F.avg(F.col("finish_position").cast("double")).over(earlier),
-                                   F.lit(float(default_finish))))
-            .withColumn("circuit_experience", (F.row_number().over(w) - 1).cast("int")))
+    return df.withColumns(circuit_history_columns(default_finish, scope))
+
+
+def driver_podium_rate_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = Window.partitionBy(*scope, DRIVER)
+    return {"driver_historical_podium_rate": F.avg(F.col("on_podium").cast("double")).over(w)}
 
 
 def driver_podium_rate(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``driver_historical_podium_rate``: share of podiums over all of the
     driver's entries, the current one included."""
-    w = Window.partitionBy(*scope, DRIVER)
-    return df.withColumn("driver_historical_podium_rate", F.avg(F.col("on_podium").cast("double")).over(w))
+    return df.withColumns(driver_podium_rate_columns(scope))
+
+
+def team_podium_rate_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = Window.partitionBy(*scope, "team_name")
+    return {"team_historical_podium_rate":
+            F.when(F.col("team_name").isNotNull(), F.avg(F.col("on_podium").cast("double")).over(w))}
 
 
 def team_podium_rate(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``team_historical_podium_rate``: share of podiums over all of the
     team's entries; NULL for a NULL team."""
-    w = Window.partitionBy(*scope, "team_name")
-    return df.withColumn("team_historical_podium_rate",
-                         F.when(F.col("team_name").isNotNull(),
-                                F.avg(F.col("on_podium").cast("double")).over(w)))
+    return df.withColumns(team_podium_rate_columns(scope))
 
 
 def podium_rate_encoding(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Unsmoothed target encoding of driver and team by podium rate."""
-    return team_podium_rate(driver_podium_rate(df, scope), scope)
+    return df.withColumns({**driver_podium_rate_columns(scope), **team_podium_rate_columns(scope)})
 
 
-def team_form(df: DataFrame, size: int = 5, scope: Sequence[str] = SCOPE) -> DataFrame:
-    """Team podiums, mean finish and points over the team's last five rows
-    (rows, not races: team-mates each count). Rows without a team get NULLs."""
+def team_form_columns(size: int = 5, scope: Sequence[str] = SCOPE) -> Columns:
     w = trailing(Window.partitionBy(*scope, "team_name")
                  .orderBy(*_chrono(), F.col(DRIVER).asc_nulls_last()), size)
     has_team = F.col("team_name").isNotNull()
-    return (df
-            .withColumn(f"team_recent_podiums_{size}",
-                        F.when(has_team, F.sum("on_podium").over(w)).cast("bigint"))
-            .withColumn(f"team_avg_finish_{size}",
-                        F.when(has_team, F.avg(F.col("finish_position").cast("double")).over(w)))
-            .withColumn(f"team_points_last_{size}",
-                        F.when(has_team, F.sum("points_scored").over(w))))
+    return {
+        f"team_recent_podiums_{size}": F.when(has_team, F.sum("on_podium").over(w)).cast("bigint"),
+        f"team_avg_finish_{size}":
+            F.when(has_team, F.avg(F.col("finish_position").cast("double")).over(w)),
+        f"team_points_last_{size}": F.when(has_team, F.sum("points_scored").over(w)),
+    }
+
+
+def team_form(df: DataFrame, size: int = 5, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Team podiums, mean finish and points over the team's last five rows
+    (rows, not races: team-mates each count). Rows without a team get NULLs."""
+    return df.withColumns(team_form_columns(size, scope))
+
+
+def date_rank_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    """``_date_rank``: dense rank of the race date within the season."""
+    season = Window.partitionBy(*scope, "year").orderBy(F.col("race_date").asc_nulls_last())
+    return {"_date_rank": F.dense_rank().over(season)}
+
+
+def season_progress_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    season = Window.partitionBy(*scope, "year")
+    dated = F.when(F.col("race_date").isNotNull(), F.col("_date_rank"))
+    return {"season_progress": F.try_divide(dated.cast("double"), F.max(dated).over(season))}
 
 
 def season_progress(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """``season_progress``: dense rank of the race date among the season's
     distinct dates, divided by their number; the newest race reads 1.0."""
-    season = Window.partitionBy(*scope, "year")
-    ranked = df.withColumn(
-        "_date_rank", F.dense_rank().over(season.orderBy(F.col("race_date").asc_nulls_last())))
-    dated = F.when(F.col("race_date").isNotNull(), F.col("_date_rank"))
-    return (ranked.withColumn("season_progress",
-                              F.try_divide(dated.cast("double"), F.max(dated).over(season)))
-            .drop("_date_rank"))
+    return (df.withColumns(date_rank_columns(scope))
+            .withColumns(season_progress_columns(scope)).drop("_date_rank"))
+
+
+def championship_position_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = (Window.partitionBy(*scope, "year", "race_date")
+         .orderBy(F.col("season_points_cumulative").desc_nulls_last()))
+    return {"championship_position":
+            F.when(F.col("season_points_cumulative").isNotNull(), F.rank().over(w)).cast("int")}
 
 
 def championship_position(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Rank by running season points among the rows of each race date;
     ties share the best rank; NULL points stay NULL and take no rank."""
-    w = (Window.partitionBy(*scope, "year", "race_date")
-         .orderBy(F.col("season_points_cumulative").desc_nulls_last()))
-    return df.withColumn("championship_position",
-                         F.when(F.col("season_points_cumulative").isNotNull(),
-                                F.rank().over(w)).cast("int"))
+    return df.withColumns(championship_position_columns(scope))
+
+
+def points_gap_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = Window.partitionBy(*scope, "year", "race_date")
+    return {"points_gap_to_leader":
+            F.max("season_points_cumulative").over(w) - F.col("season_points_cumulative")}
 
 
 def points_gap_to_leader(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Leader's running points minus the driver's own, per race date."""
-    w = Window.partitionBy(*scope, "year", "race_date")
-    return df.withColumn("points_gap_to_leader",
-                         F.max("season_points_cumulative").over(w) - F.col("season_points_cumulative"))
+    return df.withColumns(points_gap_columns(scope))
+
+
+def circuit_difficulty_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    w = Window.partitionBy(*scope, "circuit_name")
+    return {"circuit_difficulty":
+            F.when(F.col("circuit_name").isNotNull(),
+                   F.stddev_samp(F.col("finish_position").cast("double")).over(w))}
 
 
 def circuit_difficulty(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Sample deviation of finishing positions (sentinel included) over all
     entries at the same circuit; NULL for one entry or a NULL circuit."""
-    w = Window.partitionBy(*scope, "circuit_name")
-    return df.withColumn("circuit_difficulty",
-                         F.when(F.col("circuit_name").isNotNull(),
-                                F.stddev_samp(F.col("finish_position").cast("double")).over(w)))
+    return df.withColumns(circuit_difficulty_columns(scope))
+
+
+def grid_flag_columns(col: str = "grid_position") -> Columns:
+    return {"starts_top10": le_flag(col, 10), "starts_top5": le_flag(col, 5),
+            "starts_front_row": le_flag(col, 2)}
 
 
 def grid_flags(df: DataFrame, col: str = "grid_position") -> DataFrame:
     """0/1 flags for a grid slot within the top ten, top five and front row
     (no lower bound: a pit-lane start, slot 0, sets all three)."""
-    return (df.withColumn("starts_top10", le_flag(col, 10))
-            .withColumn("starts_top5", le_flag(col, 5))
-            .withColumn("starts_front_row", le_flag(col, 2)))
+    return df.withColumns(grid_flag_columns(col))
+
+
+def strategy_columns() -> Columns:
+    return {"tire_strategy_score": tire_strategy_score(),
+            "pit_stop_efficiency": pit_stop_efficiency(),
+            "consistency_score": consistency_score()}
 
 
 def strategy_scores(df: DataFrame) -> DataFrame:
     """Tyre strategy score, pit stop efficiency and lap-time consistency."""
-    return (df.withColumn("tire_strategy_score", tire_strategy_score())
-            .withColumn("pit_stop_efficiency", pit_stop_efficiency())
-            .withColumn("consistency_score", consistency_score()))
-
+    return df.withColumns(strategy_columns())
 
 def fill_constants(df: DataFrame, values: Mapping[str, object] = FILL_CONSTANTS) -> DataFrame:
     """Replace NULLs of the named columns with fixed values."""
@@ -263,26 +337,36 @@ def fill_means(df: DataFrame, cols: Sequence[str] = FILL_MEANS) -> DataFrame:
                            for c in df.columns])
 
 
+
+def driver_feature_columns(scope: Sequence[str] = SCOPE) -> Columns:
+    """Every per-driver window feature (``_entry_index`` must be present)."""
+    return {
+        **recent_podiums_columns((5, 3), scope),
+        **recent_points_columns((5, 3), scope),
+        **recent_finish_columns((5, 3), scope),
+        **hot_streak_columns(3, 2, scope),
+        **performance_trend_columns(5, scope),
+        **recent_grid_columns(5, scope),
+        **qualifying_trend_columns(5, scope),
+        **driver_podium_rate_columns(scope),
+        **season_points_columns(scope),
+        **circuit_history_columns(10.0, scope),
+    }
+
+
 def add_driver_features(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
     """Every per-driver window feature; all share one shuffle of the entries."""
-    df = recent_podiums(df, (5, 3), scope)
-    df = recent_points(df, (5, 3), scope)
-    df = recent_finish(df, (5, 3), scope)
-    df = df.withColumn("is_hot_streak", (F.col("recent_podiums_3") >= 2).cast("int"))
-    df = performance_trend(df, 5, scope)
-    df = recent_grid(df, 5, scope)
-    df = qualifying_trend(df, 5, scope)
-    df = driver_podium_rate(df, scope)
-    df = season_points(df, scope)
-    df = circuit_history(df, 10.0, scope)
-    return df.drop("_entry_index")
+    return (_entry_index(df, scope).withColumns(driver_feature_columns(scope))
+            .drop("_entry_index"))
 
 
 def add_season_features(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
-    """Season progress, standings and the gap to the leader."""
-    df = season_progress(df, scope)
-    df = championship_position(df, scope)
-    return points_gap_to_leader(df, scope)
+    """Season progress, standings and the gap to the leader (running season
+    points must be present)."""
+    return (df.withColumns(date_rank_columns(scope))
+            .withColumns({**season_progress_columns(scope), **championship_position_columns(scope),
+                          **points_gap_columns(scope)})
+            .drop("_date_rank"))
 
 
 def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized: bool = True) -> DataFrame:
@@ -293,6 +377,14 @@ def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized:
     both trends with 0, circuit podiums with 0, circuit mean finish with 10,
     and circuit difficulty and both speeds with their column means.
 
+    The columns are added in three stages, ordered so that the entries are
+    shuffled once per partitioning: the driver's entry index; the driver
+    features (trends read the index) with the season date rank; then season
+    progress and standings (which read the rank and running season points),
+    team and circuit features. A partitioning by season also serves the
+    per-race standings, so the plan has four exchanges: driver, season, team
+    and circuit.
+
     The column means need a pass over the finished features before the fill.
     With ``materialized`` the unfilled features are written once under the
     checkpoint folder and both the means and the fill read them, so the
@@ -300,14 +392,19 @@ def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized:
     lazy and computes them for each of the two passes.
     """
     df = entries.filter(F.col(DRIVER).isNotNull())
-    df = add_driver_features(df, scope)
-    df = add_season_features(df, scope)
-    df = team_form(df, 5, scope)
-    df = team_podium_rate(df, scope)
-    df = circuit_difficulty(df, scope)
-    df = grid_flags(df)
-    df = strategy_scores(df)
-    df = df.filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
+    df = df.withColumns(entry_index_columns(scope))
+    df = df.withColumns({**driver_feature_columns(scope), **date_rank_columns(scope)})
+    df = df.withColumns({
+        **season_progress_columns(scope),
+        **championship_position_columns(scope),
+        **points_gap_columns(scope),
+        **team_form_columns(5, scope),
+        **team_podium_rate_columns(scope),
+        **circuit_difficulty_columns(scope),
+        **grid_flag_columns(),
+        **strategy_columns(),
+    })
+    df = df.drop("_entry_index", "_date_rank").filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
     df = df.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS)
     df = fill_constants(df)
     if materialized:
