@@ -9,6 +9,7 @@ outcomes; NULL inputs are filled with column medians.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -154,15 +155,26 @@ def feature_importance(spark: SparkSession, root: str, test_year: int = TEST_YEA
     return ml.feature_importance(ml.train_forest(_train(data)), n)
 
 
-def fit_all(data: DataFrame) -> dict[str, PipelineModel]:
-    """The four learners fitted on the training rows of ``data``."""
+LEARNERS = {
+    "logistic": ml.train_logistic,
+    "forest": ml.train_forest,
+    "boosted": ml.train_boosted,
+    "network": ml.train_mlp,
+}
+
+
+def fit_all(data: DataFrame, parallelism: int = len(LEARNERS)) -> dict[str, PipelineModel]:
+    """The four learners fitted on the training rows of ``data``.
+
+    The fits are independent, so they are submitted from ``parallelism``
+    threads and their Spark jobs share the cluster, as MLlib's own
+    cross-validation does with its candidates; every learner is seeded, so
+    the models do not depend on the interleaving.
+    """
     train = _train(data)
-    return {
-        "logistic": ml.train_logistic(train),
-        "forest": ml.train_forest(train),
-        "boosted": ml.train_boosted(train),
-        "network": ml.train_mlp(train),
-    }
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fits = {name: pool.submit(fit, train) for name, fit in LEARNERS.items()}
+        return {name: fit.result() for name, fit in fits.items()}
 
 
 def scaler_model(data: DataFrame) -> PipelineModel:
