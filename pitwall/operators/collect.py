@@ -59,22 +59,21 @@ def valid_laps(laps: DataFrame) -> DataFrame:
             .withColumn("lap_seconds", lap_seconds("lap_time_ms")))
 
 
-def distinct_laps(laps: DataFrame, by: tuple[str, ...] = ("event_id", "driver")) -> DataFrame:
-    """Count each stored lap once, with the rows of each ``by`` group in one
-    partition.
-
-    Delivery copies are equal in every column, and rows equal on the lap key are
-    copies, so a distinct over any projection that keeps the key drops exactly
-    the copies. The rows are hash-partitioned on ``by`` (a part of the lap key)
-    first: the distinct and any later aggregate grouped by ``by`` or a finer key
-    then run without a further exchange, so the laps are shuffled once. A group
-    is one driver's laps of one race, so no partition holds a hot driver code's
-    laps of every race.
+def distinct_laps(laps: DataFrame) -> DataFrame:
+    """Count each stored lap once.
+
+    Delivery copies are equal in every column, and rows equal on the lap key
+    are copies, so a distinct over any projection that keeps the key drops
+    exactly the copies. The distinct runs as a partial aggregate before its
+    shuffle, so copies are collapsed inside each input task however many
+    there are; the per-driver aggregates that follow are partial too, so a
+    race or driver holding a large share of the laps is combined in every
+    task and only one row per task and group crosses the second shuffle.
     """
     missing = [c for c in LAP_KEY if c not in laps.columns]
     if missing:
         raise ValueError(f"distinct_laps needs the lap key; missing {missing}")
-    return laps.repartition(*by).distinct()
+    return laps.distinct()
 
 
 def latest_result_deliveries(results: DataFrame,
