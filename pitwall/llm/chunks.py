@@ -55,6 +55,31 @@ class Rolling:
         return mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts])
 
 
+def first_of_groups(*columns: np.ndarray) -> np.ndarray:
+    """Of sorted columns, which rows differ from the row before."""
+    new = np.ones(len(columns[0]), bool)
+    if len(new):
+        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return new
+
+
+def once_or_twice(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Sorted ``hashes``: each once, and once more where two owners have it."""
+    order = np.lexsort((owners, hashes))
+    hashes, owners = hashes[order], owners[order]
+    start = np.flatnonzero(first_of_groups(hashes))
+    end = np.append(start[1:], len(hashes))[:len(start)] - 1
+    return np.repeat(hashes[start], 1 + (owners[start] != owners[end]))
+
+
+def shared_hashes(table: pa.Table) -> pa.Table:
+    """Of the blocks of one range, the hashes sent more than once, for each chunk that sent them, with how often."""
+    hashes, chunks = unpack(table, "hashes"), senders(table)
+    _, which, held = np.unique(hashes, return_inverse=True, return_counts=True)
+    shared = held[which] > 1
+    return answers(chunks[shared], hashes[shared], counts=held[which[shared]].astype(np.int64))
+
+
 def blocks(chunk: int, ranges: int, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
     """Sorted ``hashes`` and arrays beside them, cut into one row for each range of hash values.
 

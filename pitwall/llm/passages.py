@@ -20,7 +20,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .chunks import Lookup, Rolling, answers, blocks, deal, senders, unpack, word_hashes
+from .chunks import (
+    Lookup,
+    Rolling,
+    answers,
+    blocks,
+    deal,
+    first_of_groups,
+    once_or_twice,
+    senders,
+    shared_hashes,
+    unpack,
+    word_hashes,
+)
 
 #: Words of a window.
 WINDOW = 50
@@ -56,14 +68,6 @@ class Texts:
         return starts, Rolling(self.words, BASES[0]).runs(starts, length)
 
 
-def _first_of_groups(*columns: np.ndarray) -> np.ndarray:
-    """Of sorted columns, which rows differ from the row before."""
-    new = np.ones(len(columns[0]), bool)
-    if len(new):
-        new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
-    return new
-
-
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text`` replaced by what is left of it, and ``n_words``, ``n_removed`` and ``kept_sha256`` added.
 
@@ -80,23 +84,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def send_anchors(table: pa.Table) -> pa.Table:
         own = Texts(table, key, text)
         starts, hashes = own.anchors()
-        order = np.lexsort((own.keys[own.doc[starts]], hashes))
-        hashes, keys = hashes[order], own.keys[own.doc[starts]][order]
-        # each hash once, and once more if another document of the chunk has it
-        first = _first_of_groups(hashes)
-        second = _first_of_groups(hashes, keys) & ~first
-        second[1:] &= ~second[:-1] | first[:-1] | (hashes[1:] != hashes[:-1])
-        return blocks(table.column("_chunk")[0].as_py(), ranges, hashes[first | second])
-
-    def shared_anchors(table: pa.Table) -> pa.Table:
-        hashes, chunks = unpack(table, "hashes"), senders(table)
-        order = np.argsort(hashes, kind="stable")
-        hashes, chunks = hashes[order], chunks[order]
-        same = hashes[1:] == hashes[:-1]
-        shared = np.zeros(len(hashes), bool)
-        shared[1:] |= same
-        shared[:-1] |= same
-        return answers(chunks[shared], hashes[shared])
+        return blocks(table.column("_chunk")[0].as_py(), ranges, once_or_twice(hashes, own.keys[own.doc[starts]]))
 
     def send_windows(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
@@ -115,7 +103,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         keys = own.keys[own.doc[at]]
         order = np.lexsort((keys, check, first))
         first, check, keys = first[order], check[order], keys[order]
-        new = np.flatnonzero(_first_of_groups(first, check))
+        new = np.flatnonzero(first_of_groups(first, check))
         last = np.append(new[1:], len(keys))[:len(new)] - 1
         return blocks(left.column("_chunk")[0].as_py(), ranges, first[new], check=check[new],
                       least=keys[new], most=keys[last])
@@ -124,8 +112,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         hashes, check, chunks = unpack(table, "hashes"), unpack(table, "check"), senders(table)
         least, most = unpack(table, "least", np.int64), unpack(table, "most", np.int64)
         order = np.lexsort((least, check, hashes))
-        group = np.cumsum(_first_of_groups(hashes[order], check[order])) - 1
-        lowest = least[order][_first_of_groups(group)][group]
+        group = np.cumsum(first_of_groups(hashes[order], check[order])) - 1
+        lowest = least[order][first_of_groups(group)][group]
         told = lowest < most[order]
         return answers(chunks[order][told], hashes[order][told], check=check[order][told], least=lowest[told])
 
@@ -164,7 +152,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     block = "range int, chunk int, hashes binary"
     anchors = by_chunk.applyInArrow(send_anchors, block).groupBy("range").applyInArrow(
-        shared_anchors, "chunk int, hashes binary")
+        shared_hashes, "chunk int, hashes binary, counts binary")
     windows = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(
         send_windows, f"{block}, check binary, least binary, most binary").groupBy("range").applyInArrow(
         earliest, "chunk int, hashes binary, check binary, least binary")
