@@ -202,8 +202,8 @@ class WordCodec:
             self.known[word] = (" ".join([self.numbers[i] for i in own]), " ".join([self.tokens[i] for i in own]))
         return self.known
 
-    def digests(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """For each text, the number of tokens and digests of the written ids and of the decoded text."""
+    def code(self, texts: list[str]) -> Iterator[tuple[str, str]]:
+        """For each text, its decimal token ids joined by a space, and the text they decode to."""
         start = 0
         while start < len(texts):
             end, room = start, GROUP_CHARS
@@ -214,10 +214,7 @@ class WordCodec:
             known = self.written({w for p in pieces for w in p})
             for own in pieces:
                 found = [known[w] for w in own]
-                ids = " ".join([f[0] for f in found])
-                decoded = " ".join([f[1] for f in found])
-                yield (ids.count(" ") + bool(ids), hashlib.sha256(ids.encode()).hexdigest(),
-                       hashlib.sha256(decoded.encode()).hexdigest())
+                yield " ".join([f[0] for f in found]), " ".join([f[1] for f in found])
             start = end
 
 
@@ -248,38 +245,46 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
 
     Returns one row per input row: the key, ``n_tokens``, ``ids_sha256`` (of the
     decimal ids joined by a space) and ``decoded_sha256`` (of the decoded text), and
-    with ``with_ids`` also ``ids`` and ``decoded``. A NULL text counts as empty and has
+    with ``with_ids`` also ``ids``. A NULL text counts as empty and has
     no tokens; repeated rows stay; other columns are not read. ``vocabulary`` is the
     path of a ``tokenizer.json``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition_of(docs, vocabulary))
     source = docs.select(docs[key].alias("key"), docs[text].alias("text"))
     key_type = source.schema["key"].dataType.simpleString()
-    more = ", ids array<int>, decoded string" if with_ids else ""
+    more = ", ids array<int>" if with_ids else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(shared.value)
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            made = list(tool.digests(texts))
-            columns = [batch.column(0), pa.array([m[0] for m in made], pa.int64()),
-                       pa.array([m[1] for m in made], pa.string()), pa.array([m[2] for m in made], pa.string())]
+            counts, ids, decoded, numbers = [], [], [], []
+            for own, text in tool.code(texts):
+                counts.append(own.count(" ") + bool(own))
+                ids.append(hashlib.sha256(own.encode()).hexdigest())
+                decoded.append(hashlib.sha256(text.encode()).hexdigest())
+                if with_ids:
+                    numbers.append(np.array(own.split(), np.int32))
+            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
             names = [key, "n_tokens", "ids_sha256", "decoded_sha256"]
             if with_ids:
-                ids = tool.encode(texts)
-                columns += [pa.array(ids, pa.list_(pa.int32())), pa.array([tool.decode(i) for i in ids], pa.string())]
-                names += ["ids", "decoded"]
+                columns.append(pa.array(numbers, pa.list_(pa.int32())))
+                names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
 
     return source.mapInArrow(
         run, f"`{key}` {key_type}, n_tokens bigint, ids_sha256 string, decoded_sha256 string{more}")
 
 
+def default_vocabulary() -> str:
+    """``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def tokenized_documents(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Tokens of every document, and the text they decode to, as digests.
 
-    ``vocabulary`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    ``vocabulary`` defaults to :func:`default_vocabulary`.
     Columns: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return encode_documents(spark.read.parquet(f"{root}/documents.parquet"), path)
+    return encode_documents(spark.read.parquet(f"{root}/documents.parquet"), vocabulary or default_vocabulary())
