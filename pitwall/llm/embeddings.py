@@ -161,10 +161,10 @@ def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     cell = ["label", "size", "cell"]
     homes = placed.select("node", "label", "size", F.col("home").alias("cell"))
     guests = placed.select("node", "label", "size", "home", F.explode("cells").alias("cell"))
-    slices = lambda rows, name: rows.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    slices = lambda rows, name: rows.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
     grids = slices(homes, "home_slices").join(slices(guests, "guest_slices"), cell)
-    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
-    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     at_home = homes.join(grids, cell).select(
         "node", *cell, F.lit(True).alias("at_home"), F.lit(True).alias("own_cell"), own("home_slices").alias("h"), every("guest_slices").alias("g"))
     visiting = guests.join(grids, cell).select(

@@ -190,7 +190,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         n, v = np.bincount(kind[rest], sums[rest], ENDINGS), np.bincount(kind[rest], minlength=ENDINGS)
         names = pa.array([-1 - k for k in range(ENDINGS)], pa.int32())
         nothing = pa.nulls(ENDINGS, pa.binary())
-        number = lambda values: pa.array(values, pa.int64())
+        number = lambda values: pa.array(values, pa.int64())
         return pa.concat_tables([
             told.append_column("n", pa.nulls(len(told), pa.int64())).append_column("v", pa.nulls(len(told), pa.int64())),
             pa.table([names, nothing, nothing, number(n.astype(np.int64)), number(v)], ["chunk", "hashes", "counts", "n", "v"]),
@@ -232,7 +232,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         kind = np.where(rare, classes, 0)
         inside = np.where(rare, np.log10((counts + 1) / (class_n[kind] + class_v[kind] + 1)), 0.0)
         text = np.repeat(np.arange(len(own.sizes)), own.sizes)
-        each = lambda values: np.bincount(text, values[own.which], len(own.sizes))
+        each = lambda values: np.bincount(text, values[own.which], len(own.sizes))
         base = each(np.log10((counts + 1) / (tokens + distinct + 1)))
         likelihood = model.forward(classes[own.which], own.sizes) / np.log(10) + each(inside)
         return pa.table([left.column("_key"), left.column("_train"), pa.array(own.sizes),

@@ -33,7 +33,7 @@ def _lower_names(headers: Column) -> Column:
     """Headers by lower-case name; of repeated names the last in order counts."""
     entries = F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>")))
     names = F.array_distinct(F.transform(entries, lambda e: F.lower(e.key)))
-    last = lambda n: F.element_at(F.filter(entries, lambda e: F.lower(e.key) == n), -1).value
+    last = lambda n: F.element_at(F.filter(entries, lambda e: F.lower(e.key) == n), -1).value
     return F.map_from_arrays(names, F.transform(names, last))
 
 
@@ -71,8 +71,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.col("record_id").alias("refers_to"), _lower_names(F.col("headers")).alias("stored"), F.col("payload").alias("content"))
     revisits = records.where("status = 304").select("record_id", "url", "captured_at", _lower_names(F.col("headers")).alias("sent"))
     rows = revisits.join(found.withColumnRenamed("id", "record_id"), "record_id", "left").join(full, "refers_to", "left")
-    tag = lambda h: F.regexp_replace(F.trim(F.col(h)["etag"]), "^W/", "")
-    date = lambda h: F.trim(F.col(h)["last-modified"])
+    tag = lambda h: F.regexp_replace(F.trim(F.col(h)["etag"]), "^W/", "")
+    date = lambda h: F.trim(F.col(h)["last-modified"])
     agree = F.coalesce(tag("sent") == tag("stored"), date("sent") == date("stored"), F.lit(True))
     outcome = F.when(F.col("refers_to").isNull(), "missing").when(agree, "resolved").otherwise("changed")
     new = F.map_filter("sent", lambda k, _: ~k.isin(*FIXED_HEADERS))
