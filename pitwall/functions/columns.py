@@ -75,7 +75,7 @@ def confidence_band(p: str | Column = "probability") -> Column:
 
 def matches(c: str | Column, pattern: str) -> Column:
     """Case-insensitive regular-expression search; NULL never matches."""
-    return F.coalesce(col_or(c).rlike("(?i)" + pattern), F.lit(False))
+    return F.coalesce(col_or(c).rlike("(?iu)" + pattern), F.lit(False))
 
 
 def slope_over(y: str | Column, x: str | Column, window) -> Column:

@@ -64,16 +64,14 @@ def distinct_laps(laps: DataFrame) -> DataFrame:
 
     Delivery copies are equal in every column, and rows equal on the lap key
     are copies, so a distinct over any projection that keeps the key drops
-    exactly the copies. The distinct runs as a partial aggregate before its
-    shuffle, so copies are collapsed inside each input task however many
-    there are; the per-driver aggregates that follow are partial too, so a
-    race or driver holding a large share of the laps is combined in every
-    task and only one row per task and group crosses the second shuffle.
+    exactly the copies. Laps are dealt by race and driver, which also serves
+    the per-driver aggregates that follow: they cross one exchange in all. A
+    driver's laps of one race are a few hundred rows, so no task is hot.
     """
     missing = [c for c in LAP_KEY if c not in laps.columns]
     if missing:
         raise ValueError(f"distinct_laps needs the lap key; missing {missing}")
-    return laps.distinct()
+    return laps.repartition("event_id", "driver").distinct()
 
 
 def latest_result_deliveries(results: DataFrame,

@@ -37,12 +37,16 @@ def upsert_entries(existing: DataFrame, new: DataFrame, key: Sequence[str] = ENT
     return kept.unionByName(new.select(*existing.columns))
 
 
-def replace_races(existing: DataFrame, new: DataFrame, race_key: Sequence[str] = RACE_KEY) -> DataFrame:
+def replace_races(existing: DataFrame, new: DataFrame, race_key: Sequence[str] = RACE_KEY,
+                  races: DataFrame | None = None) -> DataFrame:
     """Replace whole races: every existing row of a race present in ``new`` is
     dropped (drivers not re-sent disappear) and the new rows added. An empty
-    batch leaves the table unchanged; applying a batch twice equals once."""
+    batch leaves the table unchanged; applying a batch twice equals once.
+    ``races`` names more races to drop, whether or not they have new rows."""
     race_key = list(race_key)
-    kept = existing.join(new.select(*race_key).distinct(), on=race_key, how="left_anti")
+    gone = new.select(*race_key)
+    gone = gone.unionByName(races.select(*race_key)) if races is not None else gone
+    kept = existing.join(gone.distinct(), on=race_key, how="left_anti")
     return kept.unionByName(new.select(*existing.columns))
 
 
@@ -92,8 +96,9 @@ def upsert_stored(spark: SparkSession, existing_path: str, new: DataFrame, out_p
     return read_entries(spark, out_path)
 
 
-def replace_stored_races(spark: SparkSession, path: str, new: DataFrame) -> DataFrame:
-    """Replace the races of ``new`` in the table stored at ``path``,
+def replace_stored_races(spark: SparkSession, path: str, new: DataFrame,
+                         races: DataFrame | None = None) -> DataFrame:
+    """Replace the races of ``new``, and those of ``races``, in the table stored at ``path``,
     rewriting only the (series, season) partitions they fall in.
 
     The replacement content of those partitions (their surviving rows plus the
@@ -102,19 +107,9 @@ def replace_stored_races(spark: SparkSession, path: str, new: DataFrame) -> Data
     """
     stored = read_entries(spark, path)
     new = materialize(new.select(*stored.columns), "replacement-batch")
-    parts = new.select(*ENTRIES_PARTITIONS).distinct()
+    parts = new.select(*ENTRIES_PARTITIONS)
+    parts = (parts.unionByName(races.select(*ENTRIES_PARTITIONS)) if races is not None else parts).distinct()
     affected = stored.join(parts, on=ENTRIES_PARTITIONS, how="left_semi")
-    content = materialize(replace_races(affected, new), "entries-replacement")
+    content = materialize(replace_races(affected, new, races=races), "entries-replacement")
     write_entries(content, path, overwrite_partitions=True)
     return read_entries(spark, path)
-
-
-def dedupe_batch(batch: DataFrame, key: Sequence[str] = ENTRY_KEY, sequence: str | None = None) -> DataFrame:
-    """One row per key within a batch: the row with the greatest ``sequence``
-    value, ties to the greatest remaining columns, so the choice never
-    depends on row order."""
-    others = [c for c in batch.columns if c not in key]
-    order = [F.col(sequence)] if sequence else []
-    picked = batch.groupBy(*key).agg(
-        F.max_by(F.struct(*others), F.struct(*order, *[F.col(c) for c in others])).alias("_r"))
-    return picked.select(*key, *[F.col("_r." + c).alias(c) for c in others]).select(*batch.columns)

@@ -72,8 +72,11 @@ def column_medians(df: DataFrame, cols: Sequence[str], exact: bool = True,
 def fill_medians(df: DataFrame, cols: Sequence[str], medians: Mapping[str, float] | None = None,
                  exact: bool = True) -> DataFrame:
     """Replace NULLs in ``cols`` with each column's median (computed over
-    ``df`` unless given)."""
-    medians = dict(medians) if medians is not None else column_medians(df, cols, exact)
+    ``df`` unless given). One pass finds the columns that have a NULL; medians
+    are computed for those only."""
+    if medians is None:
+        gaps = df.agg(*[F.max(F.col(c).isNull()).alias(c) for c in cols]).first() if cols else {}
+        medians = column_medians(df, [c for c in cols if gaps[c]], exact)
     return df.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) if c in medians else F.col(c)
                        for c in df.columns])
 
@@ -212,14 +215,14 @@ def train_mlp(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str
     inputs, stopped early on a holdout.
 
     The latest ``holdout`` share of training rows (by race date) is held
-    out. The network trains on the rest, continuing from its own weights up
+    out; undated rows are trained on. The network trains on the rest, continuing from its own weights up
     to each iteration count in ``checkpoints``; the weights with the lowest
     holdout log loss are kept. Without holdout rows the network trains on
     all rows for the largest count.
     """
     when = F.unix_seconds(F.col("race_date").cast("timestamp"))
     cutoff = train.agg(F.percentile_approx(when, 1 - holdout, 10000)).first()[0]
-    fit_part = train.filter(when <= cutoff)
+    fit_part = train.filter(when.isNull() | (when <= cutoff))
     hold_part = train.filter(when > cutoff)
     if not (hold_part.limit(1).count() and fit_part.limit(1).count()):
         fit_part, hold_part, checkpoints = train, None, [max(checkpoints)]

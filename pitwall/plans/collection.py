@@ -12,26 +12,29 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators import collect
-from pitwall.session import materialize
+from pitwall.operators import collect, maintain
+from pitwall.session import materialize, scratch_path
 from pitwall.sources import tables
-from pitwall.sources.files import write_entries
+from pitwall.sources.files import read_entries, write_entries
+from pitwall.sources.schemas import ENTRIES
 
 # Default cut-off for the completed-events listing.
 DEFAULT_AS_OF = "2025-10-20 00:00:00"
 
 
-def entries(spark: SparkSession, root: str, as_of=None, layout: str = "full") -> DataFrame:
-    """The entries table built from the feeds under ``root``."""
-    feeds = tables.read_feeds(spark, root)
+def entries(spark: SparkSession, root: str, as_of=None, layout: str = "full",
+            years: Iterable[int] | None = None) -> DataFrame:
+    """The entries table built from the feeds under ``root``, of all seasons or
+    of ``years``, which then filter every scan."""
+    feeds = tables.read_feeds(spark, root, years)
     return collect.assemble_entries(feeds.events, feeds.results, feeds.laps, feeds.weather,
                                     as_of=as_of, layout=layout)
 
 
-def entries_once(spark: SparkSession, root: str) -> DataFrame:
+def entries_once(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
     """The entries table written once under the checkpoint folder, for jobs
     that read it more than once: the laps are then reduced a single time."""
-    return materialize(entries(spark, root), "entries")
+    return materialize(entries(spark, root, years=years), "entries")
 
 
 def build_entries(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -48,14 +51,23 @@ def build_entries_basic(spark: SparkSession, root: str) -> DataFrame:
     return entries(spark, root, layout="basic")
 
 
-def store_entries(spark: SparkSession, root: str, path: str, as_of=None) -> DataFrame:
-    """Build the entries table and write it partitioned by series and season;
-    returns the stored table read back."""
+def store_entries(spark: SparkSession, root: str, path: str | None = None, as_of=None) -> DataFrame:
+    """Build the entries table and write it partitioned by series and season,
+    by default to a fresh folder under the checkpoint folder; returns the
+    stored table read back."""
+    path = path or scratch_path(spark, "entries-table")
     write_entries(build_entries(spark, root, as_of=as_of), path)
-    from pitwall.sources.files import read_entries
     return read_entries(spark, path)
 
 
+def union_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Two collections in one table: the narrow layout up to 2024 and the full
+    layout from 2024 on; columns that the narrow one lacks are NULL there."""
+    narrow = entries(spark, root, layout="basic", years=range(2021, 2025))
+    full = entries(spark, root, years=(2024, 2025))
+    return maintain.union_batches(narrow, full).select(*ENTRIES.fieldNames())
+
+
 def read_sessions(spark: SparkSession, root: str, years: Iterable[int] | None = None,
                   races: Iterable[str] | None = None) -> DataFrame:
     """Laps of the chosen seasons and races as stored (results and weather

@@ -92,6 +92,11 @@ def circuit_history(spark: SparkSession, root: str) -> DataFrame:
         *KEY, "circuit_historical_podiums", "circuit_historical_avg_finish", "circuit_experience")
 
 
+def circuit_experience(spark: SparkSession, root: str) -> DataFrame:
+    """Number of the driver's earlier visits to the same circuit."""
+    return circuit_history(spark, root).select(*KEY, "circuit_experience")
+
+
 def recent_grid(spark: SparkSession, root: str) -> DataFrame:
     """Trailing mean grid slot over the last five entries."""
     return feat.recent_grid(_entries(spark, root)).select(*KEY, "recent_grid_avg_5")

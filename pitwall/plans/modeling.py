@@ -126,15 +126,11 @@ def train_mlp(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> Dat
     return _metrics_of(ml.train_mlp(_train(data)), data, "network")
 
 
-# A reduced search space for routine runs: the full space fits 36 candidates
-# on each of three folds.
-QUICK_GRID = {"maxDepth": [3, 5], "stepSize": [0.1], "maxIter": [20], "subsamplingRate": [1.0]}
-
-
 def grid_search(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
-                grid=QUICK_GRID) -> DataFrame:
+                grid=ml.BOOSTED_GRID) -> DataFrame:
     """Choose boosted-tree parameters by three-fold positive-class F1, refit,
-    and report the chosen parameters with test-season metrics."""
+    and report the chosen parameters with test-season metrics. The default
+    grid fits 36 candidates on each fold."""
     data = prepared(spark, root, test_year)
     model, chosen = ml.grid_search(_train(data), grid=grid)
     metrics = _metrics_of(model, data, "boosted")

@@ -18,13 +18,13 @@ from pitwall.sources import tables
 DEFAULT_YEAR = 2025
 
 
-def _entries(spark: SparkSession, root: str) -> DataFrame:
-    return build_entries_table(spark, root)
+def _entries(spark: SparkSession, root: str, year: int | None = None) -> DataFrame:
+    return build_entries_table(spark, root, years=None if year is None else [year])
 
 
 def season_slice(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Entries of one season."""
-    return rep.season_slice(_entries(spark, root), year).select(
+    return rep.season_slice(_entries(spark, root, year), year).select(
         "series_id", "year", "race_name", "driver_abbreviation", "finish_position")
 
 
@@ -46,24 +46,24 @@ def dataset_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def race_calendar(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Races of a season with dates, entry counts and numbers."""
-    return rep.race_calendar(_entries(spark, root), year).select(
+    return rep.race_calendar(_entries(spark, root, year), year).select(
         "series_id", "year", "race_name", "race_date", "entries", "race_number")
 
 
 def wins_by_driver(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
                    n: int | None = None) -> DataFrame:
     """Wins per driver in a season, most first."""
-    return rep.wins_by_driver(_entries(spark, root), year, n)
+    return rep.wins_by_driver(_entries(spark, root, year), year, n)
 
 
 def race_winners(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Numbered calendar of a season with each race's winner or N/A."""
-    return rep.race_winners(entries_once(spark, root), year)
+    return rep.race_winners(entries_once(spark, root, [year]), year)
 
 
 def recent_races(spark: SparkSession, root: str, year: int = DEFAULT_YEAR, n: int = 5) -> DataFrame:
     """The ``n`` latest races of a season per championship with winners."""
-    return rep.recent_races(entries_once(spark, root), year, n)
+    return rep.recent_races(entries_once(spark, root, [year]), year, n)
 
 
 def race_podium(spark: SparkSession, root: str, race: tuple[int, int, str] | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def schedule_progress(spark: SparkSession, root: str, as_of="2025-10-20", n: int
 
 def active_drivers(spark: SparkSession, root: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Drivers with any entry in a season."""
-    return rep.active_drivers(_entries(spark, root), year)
+    return rep.active_drivers(_entries(spark, root, year), year)
 
 
 def race_presence(spark: SparkSession, root: str) -> DataFrame:

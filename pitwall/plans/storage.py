@@ -27,7 +27,7 @@ def entries_csv_round_trip(spark: SparkSession, root: str, columns: Sequence[str
     replacing any earlier file, and read it back with the declared types."""
     path = path or scratch_path(spark, "entries-csv")
     write_csv(build_entries_table(spark, root), path, list(columns))
-    return read_csv(spark, path, schema=entries_schema(columns), missing_ok=True)
+    return read_csv(spark, path, schema=entries_schema(columns))
 
 
 def write_entries_table(spark: SparkSession, root: str, mode: str = "replace",

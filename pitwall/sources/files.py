@@ -6,8 +6,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from pitwall.sources.schemas import ENTRIES
 
@@ -21,15 +22,36 @@ def write_csv(df: DataFrame, path: str, columns: Sequence[str] | None = None) ->
 
     ``columns`` projects and orders the output. Timestamps are written in ISO
     form without a zone so that they read back as the same wall-clock time.
+    Texts keep edge spaces and line breaks. CSV cannot tell an empty text from
+    NULL, so one is written as a backslash, and texts that begin with a
+    backslash get another.
     """
     out = df.select(*columns) if columns else df
+    out = out.select(*[_marked(f) for f in out.schema.fields])
     (out.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", 2_000_000)
         .csv(path))
 
 
+def _marked(field) -> Column:
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, StringType):
+        return c
+    return F.when((c == "") | c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c).alias(field.name)
+
+
+def _unmarked(field) -> Column:
+    c = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, StringType):
+        return c
+    return F.when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c).alias(field.name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              missing_ok: bool = False) -> DataFrame:
     """Read a headered CSV.
@@ -37,15 +59,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     With ``schema`` the columns are typed by the declaration (the header must
     name them in order); without it types are inferred. With ``missing_ok``, a
     path that does not exist gives an empty table of ``schema`` instead of an
-    error.
+    error. Texts are read as :func:`write_csv` marks them.
     """
     reader = (spark.read.option("header", True)
               .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
               .option("escape", '"')
+              .option("multiLine", True)
               .option("mode", "FAILFAST"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     try:
-        return reader.csv(path)
+        df = reader.csv(path)
+        return df.select(*[_unmarked(f) for f in df.schema.fields])
     except AnalysisException as exc:
         if missing_ok and exc.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema or StructType([]))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.sources.schemas import (
@@ -36,7 +36,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Project ``df`` onto a declared schema.
 
     Fails on an absent required column, adds absent optional columns as typed
-    NULLs and casts present ones to their declared type. Extra columns are
+    NULLs and casts present ones to their declared type. NaN reads as NULL. Extra columns are
     dropped, so the scan reads only declared columns that are used downstream.
     """
     present = set(df.columns)
@@ -47,7 +47,10 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     for name, dtype in spec.columns:
         if name in present:
             field = df.schema[name]
-            cols.append(F.col(name) if field.dataType == dtype else F.col(name).cast(dtype).alias(name))
+            value = F.col(name) if field.dataType == dtype else F.col(name).cast(dtype)
+            if field.dataType.typeName() in ("double", "float"):
+                value = F.when(~F.isnan(name), value)
+            cols.append(value.alias(name))
         else:
             cols.append(F.lit(None).cast(dtype).alias(name))
     return df.select(*cols)
@@ -112,17 +115,8 @@ class RaceFeeds:
     weather: DataFrame
 
 
-def read_feeds(spark: SparkSession, root: str) -> RaceFeeds:
-    """Read calendar, results, laps and weather under ``root``."""
-    sessions = read_sessions(spark, root)
-    return RaceFeeds(read_schedule(spark, root), sessions.results, sessions.laps, sessions.weather)
-
-
-def keyed_on(left_cols: list[str], right_cols: list[str] | None = None) -> Column:
-    """Equality of two column lists, for joins on differently named keys."""
-    right_cols = right_cols or left_cols
-    cond = None
-    for a, b in zip(left_cols, right_cols, strict=True):
-        term = F.col(a) == F.col(b)
-        cond = term if cond is None else cond & term
-    return cond
+def read_feeds(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> RaceFeeds:
+    """Read calendar, results, laps and weather under ``root``, of all seasons or of ``years``."""
+    years = None if years is None else list(years)
+    sessions = read_sessions(spark, root, years)
+    return RaceFeeds(read_schedule(spark, root, years), sessions.results, sessions.laps, sessions.weather)

@@ -52,8 +52,14 @@ def manifest_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 
 
 def feeds_for_events(feeds: RaceFeeds, events: DataFrame) -> RaceFeeds:
-    """The feeds restricted to the given event ids."""
+    """The feeds restricted to the given event ids. Their range is a literal
+    filter on every scan, so that files and row groups outside it are skipped."""
     ids = events.select("event_id").distinct()
+    low, high = events.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is not None:
+        inside = F.col("event_id").between(low, high)
+        feeds = RaceFeeds(feeds.events.filter(inside), feeds.results.filter(inside),
+                          feeds.laps.filter(inside), feeds.weather.filter(inside))
     return RaceFeeds(
         events=feeds.events.join(ids, on="event_id", how="left_semi"),
         results=feeds.results.join(ids, on="event_id", how="left_semi"),
@@ -65,11 +71,13 @@ def feeds_for_events(feeds: RaceFeeds, events: DataFrame) -> RaceFeeds:
 def apply_landed_races(spark: SparkSession, manifests: DataFrame, feeds: RaceFeeds,
                        entries_path: str, features_path: str | None = None) -> None:
     """Rebuild the announced races and replace them in the stored table,
-    then recompute the stored feature table."""
+    then recompute the stored feature table. An announced race that now gives
+    no rows loses its stored ones."""
     sub = feeds_for_events(feeds, manifests)
     rebuilt = assemble_entries(sub.events, sub.results, sub.laps, sub.weather)
     if path_exists(spark, entries_path):
-        replace_stored_races(spark, entries_path, rebuilt)
+        races = sub.events.select("series_id", "year", F.col("event_name").alias("race_name"))
+        replace_stored_races(spark, entries_path, rebuilt, races)
     else:
         write_entries(rebuilt, entries_path)
     if features_path:
@@ -87,11 +95,12 @@ def start_ingest(spark: SparkSession, root: str, entries_path: str, checkpoint:
     """
     manifests = manifest_stream(spark, manifests_path or table_path(root, RACE_MANIFESTS.name),
                                 max_files_per_trigger)
-    feeds = read_feeds(spark, root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         landed = batch.select("event_id").filter(F.col("event_id").isNotNull()).distinct()
-        apply_landed_races(batch.sparkSession, landed, feeds, entries_path, features_path)
+        # the feeds are opened anew: an opened table does not see files that land later
+        session = batch.sparkSession
+        apply_landed_races(session, landed, read_feeds(session, root), entries_path, features_path)
 
     writer = (manifests.writeStream.foreachBatch(on_batch)
               .option("checkpointLocation", checkpoint)
