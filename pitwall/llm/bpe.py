@@ -26,6 +26,8 @@ NO_MERGE = np.int32(2**31 - 1)
 WORDS_KEPT = 600_000
 #: Characters of text whose distinct words are encoded together.
 GROUP_CHARS = 4_000_000
+#: Documents whose tokens are held at once.
+ROWS = 1000
 
 
 class Merges:
@@ -256,7 +258,8 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = codec(shared.value)
-        for batch in batches:
+        slices = (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
+        for batch in slices:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             counts, ids, decoded, numbers = [], [], [], []
             for own, text in tool.code(texts):
