@@ -76,7 +76,8 @@ def fill_medians(df: DataFrame, cols: Sequence[str], medians: Mapping[str, float
     are computed for those only."""
     if medians is None:
         gaps = df.agg(*[F.max(F.col(c).isNull()).alias(c) for c in cols]).first() if cols else {}
-        medians = column_medians(df, [c for c in cols if gaps[c]], exact)
+        holed = [c for c in cols if gaps[c]]
+        medians = column_medians(df, holed, exact) if holed else {}
     return df.select(*[F.coalesce(F.col(c), F.lit(medians[c])).alias(c) if c in medians else F.col(c)
                        for c in df.columns])
 
