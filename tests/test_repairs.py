@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from pitwall.functions.columns import matches
 from pitwall.operators import collect, forecast
@@ -35,10 +38,8 @@ def test_missing_csv_is_an_empty_table_only_on_request(spark, tmp_path):
 
 
 def test_laps_cross_one_exchange(spark, small):
-    stats = collect.lap_time_stats(collect.distinct_laps(read_table(spark, small, "laps"))) \
-        if hasattr(collect, "lap_time_stats") else None
-    plan = plan_of(stats if stats is not None else collect.distinct_laps(read_table(spark, small, "laps")).groupBy(
-        "event_id", "driver").count())
+    laps = collect.distinct_laps(read_table(spark, small, "laps"))
+    plan = plan_of(laps.groupBy("event_id", "driver").count())
     assert plan.count("Exchange") == 1
 
 
@@ -51,11 +52,7 @@ def test_one_season_reports_filter_every_scan(spark, small):
 
 def test_every_active_driver_gets_a_scenario(spark, tiny):
     rows = entries(spark, tiny)
-    features = rows.limit(0)
-    for name in ("recent_grid_avg_5",):
-        from pyspark.sql import functions as F
-
-        features = features.withColumn(name, F.lit(None).cast("double"))
+    features = rows.limit(0).withColumn("recent_grid_avg_5", F.lit(None).cast("double"))
     active = forecast.active_drivers(rows, 2025)
     assert forecast.build_scenario(features, rows, 2025, "x").count() == active.count() > 0
 
@@ -72,7 +69,5 @@ def test_union_of_batches_aligns_names(spark):
 
 
 def test_no_race_is_stale_after_a_build_of_everything(spark, tiny):
-    from datetime import datetime
-
     assert stale_races(spark, tiny, datetime(2100, 1, 1)).count() == 0
     assert stale_races(spark, tiny).count() > 0
