@@ -78,15 +78,15 @@ def matches(c: str | Column, pattern: str) -> Column:
     return F.coalesce(col_or(c).rlike("(?iu)" + pattern), F.lit(False))
 
 
-def slope_over(y: str | Column, x: str | Column, window) -> Column:
+def slope_over(y: str | Column, x: str | Column, window, otherwise: float | None = 0.0) -> Column:
     """Least-squares slope of y on x over a window frame.
 
     The slope is defined only when the frame holds two or more rows and none of
-    them has a NULL y; every other frame gives 0.
+    them has a NULL y; every other frame gives ``otherwise``.
     """
     y, x = col_or(y), col_or(x)
     rows = F.count(F.lit(1)).over(window)
     with_y = F.count(y).over(window)
     slope = F.regr_slope(y, x).over(window)
     return (F.when((rows >= 2) & (rows == with_y), F.coalesce(slope, F.lit(0.0)))
-            .otherwise(F.lit(0.0)))
+            .otherwise(F.lit(otherwise)))

@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.columns import slope_over
 from pitwall.operators import features as feat
+from pitwall.operators.before_race import features_before_race
 from pitwall.plans.collection import entries as build_entries_table
 from pitwall.session import materialize
-from pitwall.sources.schemas import ENTRY_KEY
+from pitwall.sources import tables
+from pitwall.sources.schemas import ENTRY_KEY, FEATURE_COLUMNS
 
 KEY = ["series_id", "year", "race_name", "driver_abbreviation"]
 
@@ -28,6 +31,17 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.add_features(_entries(spark, root))
 
 
+def before_race(spark: SparkSession, root: str) -> DataFrame:
+    """Entries plus the 29 features as they were known before each race."""
+    return features_before_race(_entries(spark, root), tables.read_schedule(spark, root))
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """The 29 features as they were known before each race, for models that
+    must not see the result they are to predict."""
+    return before_race(spark, root).select(*KEY, *FEATURE_COLUMNS)
+
+
 def recent_podiums(spark: SparkSession, root: str) -> DataFrame:
     """Podiums in each driver's last five and last three entries."""
     return feat.recent_podiums(_entries(spark, root)).select(
@@ -139,6 +153,26 @@ def circuit_difficulty(spark: SparkSession, root: str) -> DataFrame:
     return feat.circuit_difficulty(_entries(spark, root)).select(*KEY, "circuit_difficulty")
 
 
+def fill_constants(spark: SparkSession, root: str) -> DataFrame:
+    """Trends and circuit history with their gaps filled by fixed values; other
+    columns keep theirs. A trend has a gap where the driver's last five entries
+    are fewer than two or hold a NULL, the history without an earlier visit."""
+    # undated entries come last in a driver's order, by season and race
+    df = _entries(spark, root).withColumn("race_name", F.struct("year", "race_name"))
+    df = df.withColumns(feat.entry_index_columns())
+    last_five = feat.trailing(feat.driver_window(), 5)
+    df = df.withColumns({
+        "performance_trend": slope_over("points_scored", "_entry_index", last_five, None),
+        "qualifying_trend": slope_over(F.col("grid_position").cast("double"), "_entry_index", last_five, None),
+        **feat.circuit_history_columns(),
+    })
+    visited = F.col("circuit_name").isNotNull() & (F.col("circuit_experience") > 0)
+    history = ["circuit_historical_podiums", "circuit_historical_avg_finish"]
+    df = df.withColumns({c: F.when(visited, F.col(c)) for c in history})
+    df = df.withColumn("race_name", F.col("race_name.race_name"))
+    return feat.fill_constants(df).select(*KEY, "performance_trend", "qualifying_trend", *history, "avg_speed")
+
+
 def fill_feature_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trends, circuit history, circuit difficulty and speeds with their
     gaps filled by constants or column means."""

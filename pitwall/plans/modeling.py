@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators import evaluate as ev
@@ -22,9 +22,10 @@ from pitwall.operators import reports as rep
 from pitwall.operators.features import add_features
 from pitwall.plans.collection import entries as build_entries_table
 from pitwall.plans.collection import entries_once
+from pitwall.plans.features import before_race
 from pitwall.session import materialize, scratch_path
 from pitwall.sources.files import read_csv, write_csv
-from pitwall.sources.schemas import ENTRY_KEY, LABEL, MODEL_INPUTS
+from pitwall.sources.schemas import ENTRY_KEY, FEATURE_COLUMNS, LABEL, MODEL_INPUTS
 
 TEST_YEAR = 2025
 # Example circuit and team name patterns for forecasts over the test tables.
@@ -180,6 +181,15 @@ def scaler_model(data: DataFrame) -> PipelineModel:
     return Pipeline(stages=[stage]).fit(_train(data))
 
 
+def scored_by_all(models: dict[str, PipelineModel], data: DataFrame) -> DataFrame:
+    """Test-season rows scored by each of the four models."""
+    scored = None
+    for name in MODEL_NAMES:
+        s = _scored(models[name], data, name)
+        scored = s if scored is None else scored.unionByName(s)
+    return scored
+
+
 def train_and_compare(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
                       out: str | None = None) -> DataFrame:
     """Fit all four learners, evaluate them on the test season and flag the
@@ -191,14 +201,47 @@ def train_and_compare(spark: SparkSession, root: str, test_year: int = TEST_YEAR
     models = fit_all(data)
     ml.persist_models({**models, "scaler": scaler_model(data)}, f"{out}/models")
     ml.feature_importance(models["forest"], None).write.mode("overwrite").parquet(f"{out}/importances")
-    scored = None
-    for name in MODEL_NAMES:
-        s = _scored(models[name], data, name)
-        scored = s if scored is None else scored.unionByName(s)
-    metrics = ev.classification_metrics(scored)
+    metrics = ev.classification_metrics(scored_by_all(models, data))
     return ev.compare_models(metrics).select("model", "accuracy", "precision", "recall", "f1", "is_best")
 
 
+def model_chart_data(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
+    """Metric bars, ROC points, the best model's confusion cells and the 15
+    largest importances of the four models, scored on the test season."""
+    data = prepared(spark, root, test_year)
+    models = fit_all(data)
+    scored = materialize(scored_by_all(models, data), "model-scores")
+    return ev.chart_data(scored, ml.feature_importance(models["forest"], 15))
+
+
+def backtest_podiums(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
+                     out: str | None = None) -> DataFrame:
+    """Forecast every race of a past season from what was known before it.
+
+    A forest fitted on earlier seasons sees the features known before each race
+    and the grid slot; gaps take the medians of the training seasons. Rows are
+    ranked within each race, and the first three are the forecast podium. The
+    share of real podium finishers that were forecast is written to
+    ``out/hit_rates``, per series and overall (default: a fresh folder under
+    the checkpoint directory).
+    """
+    out = out or scratch_path(spark, "backtest")
+    inputs = ["grid_position", *FEATURE_COLUMNS]
+    rows = ml.temporal_split(before_race(spark, root), test_year)
+    data = materialize(ml.model_matrix(rows, inputs, keep=[*ENTRY_KEY, "split"]), "backtest-inputs")
+    medians = ml.column_medians(_train(data), inputs)
+    data = ml.fill_medians(data, inputs, medians)
+    scored = ml.score(ml.train_forest(_train(data), inputs), _test(data), keep=[*ENTRY_KEY, LABEL])
+    order = Window.partitionBy("series_id", "year", "race_name").orderBy(F.desc("podium_probability"), "driver_abbreviation")
+    ranked = (scored.withColumnRenamed("probability", "podium_probability")
+              .withColumn("forecast_rank", F.row_number().over(order).cast("int")))
+    forecasts = materialize(ranked.select(
+        "series_id", "year", "race_name", "driver_abbreviation", "podium_probability", "forecast_rank",
+        (F.col("forecast_rank") <= 3).alias("forecast_podium"), F.col(LABEL).alias("on_podium")), "backtest")
+    fc.hit_rates(forecasts).write.parquet(f"{out}/hit_rates")
+    return forecasts
+
+
 def persist_models(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
                    out: str | None = None) -> DataFrame:
     """Save the four models and the scaler, load the forest back and score
