@@ -8,8 +8,9 @@ labels of whole documents, and the same weights then locate the offending senten
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,26 +44,43 @@ def features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in STEMS if len(word) >= n)]
 
 
-def fit_weights(docs: list[tuple[str, int]]) -> dict[str, float]:
+def fit_weights(docs: Iterable[tuple[str, int]]) -> dict[str, float]:
     """Weights of words and word beginnings, from (text, 0 or 1) pairs.
 
     Only features that are commoner in toxic documents take part; gradient descent on the
     noisy-or likelihood with a lasso penalty keeps the few that explain the labels.
     """
-    sentences = [[{f for w in set(words(s)) for f in features(w)} for s in _SENTENCE.split(t)] for t, _ in docs]
-    labels = np.array([y for _, y in docs], float)
+    ids: dict[str, int] = {}
+    of_word: dict[str, tuple[int, ...]] = {}
+    found, sizes, owner, labels = array("i"), array("i"), array("i"), array("d")
     seen = (Counter(), Counter())
-    for own, (_, y) in zip(sentences, docs):
-        seen[int(y)].update(set().union(*own))
+    for d, (text, y) in enumerate(docs):
+        labels.append(y)
+        own: set[int] = set()
+        for s in _SENTENCE.split(text):
+            told: set[int] = set()
+            for w in set(words(s)):
+                if w not in of_word:
+                    of_word[w] = tuple(ids.setdefault(f, len(ids)) for f in features(w))
+                told.update(of_word[w])
+            found.extend(told)
+            sizes.append(len(told))
+            owner.append(d)
+            own |= told
+        seen[int(y)].update(own)
+    labels = np.array(labels)
     positives, negatives = max(labels.sum(), 1), max((1 - labels).sum(), 1)
-    names = sorted(f for f, n in seen[1].items() if n >= 2 and n / positives > 3 * (seen[0][f] + 0.5) / negatives)
+    names = sorted(f for f, i in ids.items()
+                   if seen[1][i] >= 2 and seen[1][i] / positives > 3 * (seen[0][i] + 0.5) / negatives)
     if not names:
         return {}
-    column = {f: i for i, f in enumerate(names)}
-    hits = [(d, s, column[f]) for d, own in enumerate(sentences) for s, x in enumerate(own) for f in x if f in column]
-    d, s, c = np.array(hits, np.int64).T
-    (_, first, row) = np.unique(d * (s.max() + 1) + s, return_index=True, return_inverse=True)
-    doc = d[first]
+    column = np.full(len(ids), -1, np.int32)
+    column[[ids[f] for f in names]] = np.arange(len(names))
+    c = column[np.array(found)]
+    sentence = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[c >= 0]
+    c = c[c >= 0]
+    told_by, row = np.unique(sentence, return_inverse=True)
+    doc = np.array(owner)[told_by]
     weights, total = np.zeros(len(names)), np.full(len(names), 1e-8)
     for _ in range(ITERATIONS):
         z = BIAS + np.bincount(row, weights[c], len(doc))
@@ -111,7 +129,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
     """Weights fitted on at most ``sample`` labelled documents of each class. Rows without text or label are left out."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = sample_per_class(rows.where("text IS NOT NULL AND label IN (0, 1)"), "label", "key", sample)
-    return fit_weights([(r.text, r.label) for r in rows.orderBy("label", "key", "text").toLocalIterator()])
+    return fit_weights((r.text, r.label) for r in rows.orderBy("label", "key", "text").toLocalIterator())
 
 
 def score_toxicity(docs: DataFrame, weights: dict[str, float], text: str = "text") -> DataFrame:
