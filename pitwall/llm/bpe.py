@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 #: Rank of a pair that no merge joins.
 NO_MERGE = np.int32(2**31 - 1)
 #: Encoded words kept by one Python worker from one batch to the next.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 100_000
 #: Characters of text whose distinct words are encoded together.
-GROUP_CHARS = 4_000_000
+GROUP_CHARS = 1_000_000
 #: Documents whose tokens are held at once.
-ROWS = 1000
+ROWS = 500
 
 
 class Merges:
@@ -129,8 +129,8 @@ class WordCodec:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern).findall
         # letters that this table of characters has and the standard library's has not yet are no letters here
-        every = "".join(map(chr, (*range(0x80, 0xD800), *range(0xE000, 0x110000))))
-        newer = [ord(c) for c in regex.findall(r"\p{L}", every) if unicodedata.category(c) == "Cn"]
+        letter = regex.compile(r"\p{L}").match
+        newer = [i for i in range(0x80, 0x110000) if unicodedata.category(chr(i)) == "Cn" and letter(chr(i))]
         own = set(newer)
         first, last = [c for c in newer if c - 1 not in own], [c for c in newer if c + 1 not in own]
         newer = "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(first, last))
@@ -257,6 +257,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     more = ", ids array<int>" if with_ids else ""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # this worker may have served another job before
         tool = codec(shared.value)
         slices = (b.slice(at, ROWS) for b in batches for at in range(0, b.num_rows, ROWS))
         for batch in slices:
