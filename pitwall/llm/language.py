@@ -2,8 +2,8 @@
 
 A text compresses best with a dictionary of its own language. For every language
 the model keeps a raw-content Zstandard dictionary of training words; a text is
-encoded with each, and the smallest encoding names its language. Where two
-encodings are nearly as small, the text is rejected.
+encoded with each, block by block, and the smallest encoding names its language.
+Where two encodings are nearly as small, the text is rejected.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ SAMPLE = 400
 #: Bytes of each language's dictionary.
 DICTIONARY_BYTES = 200_000
 LEVEL = 6
+#: Bytes of a text that are encoded at a time. Each block starts from the dictionary alone, since
+#: further into a text its own earlier words help more, and all languages' encodings grow alike.
+BLOCK_BYTES = 32_768
 #: A text is rejected when its second-best encoding is larger by less than this share...
 NARROW = 0.004
 #: ...unless its best encoding is shorter than this, which is too little to tell languages apart.
@@ -73,7 +76,8 @@ def judge(text: str | None, by: dict[str, zstandard.ZstdCompressor]) -> tuple[st
     if not text or not by or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
     data = letters(text)
-    sizes = {name: len(e.compress(data)) for name, e in by.items()}
+    parts = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]
+    sizes = {name: sum(len(e.compress(p)) for p in parts) for name, e in by.items()}
     best = min(sizes, key=sizes.__getitem__)
     others = sorted(sizes.values())
     score = 1 / sum(2.0 ** (others[0] - s) for s in others)

@@ -133,6 +133,17 @@ def test_languages_are_told_apart(spark):
     assert {(r.lang_pred, r.lang_rejected) for r in got if r.doc_id >= 90} == {("und", True)}
 
 
+def test_long_texts_are_judged_as_a_whole():
+    own = {name: ["".join(R.choice(letters) for _ in range(R.randint(2, 7))) for _ in range(3000)]
+           for name, letters in {"aa": "abcdefghij", "bb": "cdefghijkl"}.items()}
+    by = language.encoders({name: " ".join(R.choices(s, k=30_000)).encode() for name, s in own.items()})
+    start, rest = (" ".join(R.choices(own[name], k=k)) for name, k in (("aa", 150_000), ("bb", 600_000)))
+    assert len(rest) > 3_000_000
+    for text in (rest, start + " " + rest):
+        name, _, rejected = language.judge(text, by)
+        assert (name, rejected) == ("bb", False)
+
+
 def test_offending_sentences_are_located():
     bad = [(f"{prose(12)}. you are a {w} today. {prose(12)}.", 1) for w in ("vile", "rotten") for _ in range(40)]
     good = [(f"{prose(12)}. you are a {R.choice(VOCABULARY)} today. {prose(12)}.", 0) for _ in range(80)]
