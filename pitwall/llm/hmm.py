@@ -31,8 +31,9 @@ ENDINGS = 512
 COMMON = 60
 #: Documents that the first estimate is fitted on, and passes over them.
 SAMPLE, WARM_PASSES = 1000, 20
-#: Passes of Baum-Welch over every training document after that.
-PASSES = 1
+#: After that, Baum-Welch passes over every training document until one raises the
+#: log-likelihood by no more than this share.
+TOLERANCE = 0.001
 #: Hash of the mark that ends every text. No word equals it: words have no white space.
 END = xxhash.xxh3_64_intdigest(b"\n")
 
@@ -133,18 +134,23 @@ def warm_model(texts: list[str], common: np.ndarray) -> Model:
     return model
 
 
-def baum_welch(texts: DataFrame, common: np.ndarray, model: Model) -> Model:
-    """One pass over all ``texts`` (one column): each task sums expected counts, Spark sums the tasks'."""
+def baum_welch(texts: DataFrame, common: np.ndarray, model: Model) -> tuple[Model, float]:
+    """One pass over all ``texts`` (one column): each task sums expected counts, Spark sums the tasks'.
+
+    Returns the new model, and the log-likelihood of the texts under the given one.
+    """
     shared = texts.sparkSession.sparkContext.broadcast((common, model))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, model = shared.value
         start, moves, emits = (np.zeros_like(x) for x in (model.start, model.moves, model.emits))
+        likelihood = np.zeros_like(start)  # in the first place
         for batch in batches:
             own = Tokens.read(batch.column(0).to_pylist())
             found = model.forward(own.classes(common)[own.which], own.sizes, learn=True)
             start, moves, emits = start + found[1], moves + found[2], emits + found[3]
-        both = np.concatenate([start[None], moves, emits])
+            likelihood[0] += found[0].sum()
+        both = np.concatenate([likelihood[None], start[None], moves, emits])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(both)), pa.int32()), *[pa.array(c) for c in both.T]],
             ["place", *[f"s{k}" for k in range(both.shape[1])]])
@@ -152,7 +158,17 @@ def baum_welch(texts: DataFrame, common: np.ndarray, model: Model) -> Model:
     names = [f"s{k}" for k in range(STATES)]
     sums = texts.mapInArrow(count, "place int, " + ", ".join(f"{n} double" for n in names)).groupBy("place").agg(
         *[F.sum(n).alias(n) for n in names]).toPandas().sort_values("place")[names].to_numpy()
-    return model.updated(sums[0], sums[1:STATES + 1], sums[STATES + 1:]) if len(sums) else model
+    return (model.updated(sums[1], sums[2:STATES + 2], sums[STATES + 2:]), float(sums[0, 0])) if len(sums) else (model, 0.0)
+
+
+def train(texts: DataFrame, common: np.ndarray, model: Model) -> Model:
+    """``model`` after passes over all ``texts``, until their log-likelihood stops rising."""
+    before = -np.inf
+    while True:
+        model, likelihood = baum_welch(texts, common, model)
+        if likelihood - before <= TOLERANCE * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -216,8 +232,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     drawn = sample_per_class(learned.select("_key", F.lit(0).alias("_one")).where("_key IS NOT NULL"), "_one", "_key", SAMPLE)
     sample = learned.join(F.broadcast(drawn.select("_key").distinct()), "_key").where("_text IS NOT NULL")
     model = warm_model([r._text for r in sample.orderBy("_key", "_text").toLocalIterator()], common)
-    for _ in range(PASSES if tokens else 0):
-        model = baum_welch(learned.select("_text"), common, model)
+    if tokens:
+        model = train(learned.select("_text"), common, model)
     shared = docs.sparkSession.sparkContext.broadcast((common, model, class_n, class_v))
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -123,6 +123,19 @@ def test_word_count_scores_are_exact_and_likelihoods_sum_to_one(docs, texts):
     assert np.exp(model.forward(every.ravel(), np.full(27, 3))).sum() == pytest.approx(1)
 
 
+def test_training_goes_on_until_the_likelihood_stops_rising(spark):
+    turns = [" ".join(("ab", "cd", "ef")[(i + k) % 3] for i in range(40)) for k in range(30)]
+    frame = spark.createDataFrame([(t,) for t in turns], "text string")
+    common = np.unique(hmm.Tokens.read(turns).hashes)
+    r = np.random.default_rng(1)
+    share = lambda *size: (lambda x: x / x.sum(-1, keepdims=True))(r.uniform(0.5, 1.5, size))
+    first = hmm.Model(share(hmm.STATES), share(hmm.STATES, hmm.STATES), share(hmm.STATES, hmm.ENDINGS + len(common)).T)
+    trained = hmm.train(frame, common, first)
+    once, start = hmm.baum_welch(frame, common, first)
+    after_one, after_all = (hmm.baum_welch(frame, common, m)[1] for m in (once, trained))
+    assert start < after_one < 0.5 * after_one < after_all
+
+
 def test_languages_are_told_apart(spark):
     own = {name: ["".join(R.choice(letters) for _ in range(R.randint(2, 7))) for _ in range(150)]
            for name, letters in {"aa": "abcdefghij", "bb": "cdefghijkl"}.items()}
