@@ -229,7 +229,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     tokens = int(class_n.sum() + common_counts.sum())
     distinct = int(class_v.sum() + (common_counts > 0).sum())
     learned = rows.where("_train").select("_key", "_text")
-    drawn = sample_per_class(learned.select("_key", F.lit(0).alias("_one")).where("_key IS NOT NULL"), "_one", "_key", SAMPLE)
+    drawn = sample_per_class(learned.select("_key", F.lit(0).alias("_one")).where("_key IS NOT NULL"), "_one", ["_key"], SAMPLE)
     sample = learned.join(F.broadcast(drawn.select("_key").distinct()), "_key").where("_text IS NOT NULL")
     model = warm_model([r._text for r in sample.orderBy("_key", "_text").toLocalIterator()], common)
     if tokens:

@@ -52,7 +52,7 @@ def fit_dictionaries(docs: DataFrame, key: str = "doc_id", text: str = "text", l
         "text IS NOT NULL AND lang IS NOT NULL")
     counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
     words: dict[str, list[bytes]] = {}
-    for r in sample_per_class(rows, "lang", "key", sample).orderBy("lang", "key", "text").toLocalIterator():
+    for r in sample_per_class(rows, "lang", ["key", "text"], sample).orderBy("lang", "key", "text").toLocalIterator():
         words.setdefault(r.lang, []).extend(letters(r.text).split())
     made = {}
     for name in sorted(words, key=lambda x: (-counts[x], x)):

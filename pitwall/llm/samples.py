@@ -12,15 +12,18 @@ def fold(key: Column, folds: int) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds
 
 
-def sample_per_class(rows: DataFrame, label: str, order: str, size: int) -> DataFrame:
-    """At most ``size`` rows of each class, drawn by a hash of column ``order``, the same on every run.
+def sample_per_class(rows: DataFrame, label: str, by: list[str], size: int) -> DataFrame:
+    """At most ``size`` rows of each class, drawn by a hash of columns ``by``, the same on every run.
 
-    Rows are thinned by class before any are ranked, so no task sorts a whole class.
+    Rows of a class that are equal in ``by`` count as one. Hashes are thinned by class before any
+    are ranked, and only the chosen ones are joined with their rows, so no task sorts a whole class.
     """
-    drawn = rows.withColumn("_draw", F.xxhash64(F.col(order)))
-    counts = F.broadcast(rows.groupBy(label).count())  # one row per class
+    drawn = rows.withColumn("_draw", F.xxhash64(*by))
+    hashes = drawn.select(label, "_draw")
+    counts = F.broadcast(hashes.groupBy(label).agg(F.approx_count_distinct("_draw").alias("count")))  # one row per class
     share = F.least(F.lit(1.0), (2 * size + 100) / F.col("count"))
     place = F.shiftrightunsigned("_draw", 11) / F.lit(float(2**53))
-    thinned = drawn.join(counts, label).where(place < share).drop("count")
-    rank = F.row_number().over(Window.partitionBy(label).orderBy("_draw", order))
-    return thinned.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_draw", "_rank")
+    thinned = hashes.join(counts, label).where(place < share).select(label, "_draw").distinct()
+    rank = F.row_number().over(Window.partitionBy(label).orderBy("_draw"))
+    chosen = thinned.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_rank")
+    return drawn.join(F.broadcast(chosen), [label, "_draw"]).dropDuplicates([label, "_draw"]).select(*rows.columns)

@@ -128,7 +128,7 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", l
                  sample: int = SAMPLE) -> dict[str, float]:
     """Weights fitted on at most ``sample`` labelled documents of each class. Rows without text or label are left out."""
     rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = sample_per_class(rows.where("text IS NOT NULL AND label IN (0, 1)"), "label", "key", sample)
+    rows = sample_per_class(rows.where("text IS NOT NULL AND label IN (0, 1)"), "label", ["key", "text"], sample)
     return fit_weights((r.text, r.label) for r in rows.orderBy("label", "key", "text").toLocalIterator())
 
 
@@ -166,7 +166,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     labels = spark.read.parquet(f"{root}/labels.parquet").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     held_out = fold(F.col("doc_id"), 3) == 1
     texts = docs.select("doc_id", "text").where(~held_out)
-    drawn = sample_per_class(labels.where(~held_out & F.col("toxic").isin(0, 1)), "toxic", "doc_id", SAMPLE)
+    drawn = sample_per_class(labels.where(~held_out & F.col("toxic").isin(0, 1)), "toxic", ["doc_id"], SAMPLE)
     weights = fit_toxicity(texts.join(F.broadcast(drawn), "doc_id"))
     return score_toxicity(docs.select("doc_id", "text"), weights).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),

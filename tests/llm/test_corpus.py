@@ -16,7 +16,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pitwall.llm import bpe, decontaminate, embeddings, extraction, hmm, jaccard, language, passages, revisits, toxicity
+from pitwall.llm import bpe, decontaminate, embeddings, extraction, hmm, jaccard, language, passages, revisits, samples, toxicity
 
 R = random.Random(5)
 VOCABULARY = ["".join(R.choice("abcdefghij") for _ in range(R.randint(2, 6))) for _ in range(400)]
@@ -209,6 +209,13 @@ def test_operators_take_empty_tables(docs):
         assert made.count() == 0
 
 
+def test_samples_are_thinned_where_keys_are_missing(spark):
+    frame = spark.createDataFrame([(None, f"n{k}", "a") for k in range(3000)] + [(k, f"k{k}", "a") for k in range(6000)],
+                                  "key int, text string, lang string")
+    drawn = samples.sample_per_class(frame, "lang", ["key", "text"], 300).collect()
+    assert len(set(drawn)) == len(drawn) == 300 and 60 < sum(r.key is None for r in drawn) < 140
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     got = corpus_pipeline.run(spark, tiny)
     kept = got.count()
