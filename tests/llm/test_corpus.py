@@ -216,6 +216,14 @@ def test_samples_are_thinned_where_keys_are_missing(spark):
     assert len(set(drawn)) == len(drawn) == 300 and 60 < sum(r.key is None for r in drawn) < 140
 
 
+def test_short_items_are_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, "So it was: blue Whale song, again and again."), (2, "blue whale and song"), (3, "whale"),
+                                  (4, "我们昨天在北京大学见面了")], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "Blue whale song"), (2, "whale"), (3, "在北京大学见面"), (4, "song blue")], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, items).collect()}
+    assert found == {(1, 1), (1, 2), (2, 2), (3, 2), (4, 3)}
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     got = corpus_pipeline.run(spark, tiny)
     kept = got.count()
