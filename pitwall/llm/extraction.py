@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +42,24 @@ REPEATED = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
 
 @dataclass
 class Block:
-    path: tuple[str, ...]
+    path: tuple[str, ...]  # tags and class names above the text and of its element
     text: str
     linked: float  # share of the text inside links
 
 
+@lru_cache(100_000)
+def bucket(name: str) -> int:
+    """Place of a tag or class name among the labeller's inputs."""
+    return zlib.crc32(name.encode()) % PATH
+
+
+def below(above: tuple[str, ...], own: list[str]) -> tuple[str, ...]:
+    """Path of an element with names ``own``: one name for every input that any name sets, and its last name at the end."""
+    names = {bucket(n): n for n in (*above, *own)}
+    del names[bucket(own[-1])]
+    return *names.values(), own[-1]
+
+
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order: references decoded, white space turned into single spaces."""
     out: list[Block] = []
@@ -94,7 +108,7 @@ def page_blocks(page: str) -> list[Block]:
                 stack.pop()
             above = stack[-1][1] if stack else ()
             names = [p for m in _NAMES.findall(rest) for p in _PART.findall(m.lower())] if rest else []
-            stack.append((name, (*above[-40:], name, *("." + n for n in names[:8]))))
+            stack.append((name, below(above, [name, *("." + n for n in names)])))
     text.append(page[at:])
     end_block()
     return out
@@ -112,7 +126,7 @@ class Features:
             if len(self.paths) > 20_000:
                 self.paths.clear()
             own = np.zeros(PATH, np.float32)
-            own[[zlib.crc32(p.encode()) % PATH for p in set(path)]] = 1
+            own[[bucket(p) for p in path]] = 1
             own[zlib.crc32(("last " + (path[-1] if path else "")).encode()) % PATH] += 1
             self.paths[path] = own
         return self.paths[path]

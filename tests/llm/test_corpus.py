@@ -224,6 +224,12 @@ def test_short_items_are_found_inside_documents(spark):
     assert found == {(1, 1), (1, 2), (2, 2), (3, 2), (4, 3)}
 
 
+def test_every_name_above_a_block_is_kept():
+    deep = "<div class='sidebar'>" + "<div class='a b'><section>" * 60 + "<p class='c d e f g h i j k comments'>text"
+    path = extraction.page_blocks(deep)[0].path
+    assert {".sidebar", ".comments"} <= set(path) and path[-1] == ".comments" and len(path) < 20
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     got = corpus_pipeline.run(spark, tiny)
     kept = got.count()
