@@ -20,12 +20,19 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return named.select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a hash of id and text that tells documents apart whose id is NULL or repeated."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = jaccard.near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "text_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(kept["doc_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the document with the smallest id of every group of near duplicates, NULL being the largest."""
+    keyed = with_row_key(docs)
+    groups = jaccard.near_duplicate_groups(keyed, key="row_key").select("row_key", "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    members = keyed.select("row_key", place.alias("place")).distinct().join(groups, "row_key")
+    kept = members.groupBy("component_id").agg(F.min("place").alias("least")).select("least.row_key")
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,8 +44,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_key(docs)
+    leaks = decontaminate.find_items(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="row_key")
+    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

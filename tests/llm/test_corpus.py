@@ -209,6 +209,19 @@ def test_operators_take_empty_tables(docs):
         assert made.count() == 0
 
 
+def test_documents_without_an_id_of_their_own_are_judged_apart(spark, tmp_path):
+    item, same = prose(30), prose(200)
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = [(None, prose(60)), (1, prose(60)), (1, prose(60))]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id bigint, text string")
+    leaking = [(None, f"{prose(20)} {item}"), (1, f"{item} {prose(20)}")]
+    left = corpus_pipeline.without_benchmarks(spark, frame(clean + leaking), str(tmp_path)).collect()
+    assert Counter(map(tuple, left)) == Counter(clean)
+    near = [(k, f"{same} {w}") for k, w in ((None, "x"), (None, "y"), (None, "z"))]
+    left = {tuple(r) for r in corpus_pipeline.one_of_each_group(spark, frame(clean + near), str(tmp_path)).collect()}
+    assert len(left) == 4 and set(clean) < left
+
+
 def test_samples_are_thinned_where_keys_are_missing(spark):
     frame = spark.createDataFrame([(None, f"n{k}", "a") for k in range(3000)] + [(k, f"k{k}", "a") for k in range(6000)],
                                   "key int, text string, lang string")
