@@ -11,23 +11,26 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import product
 
+from pyspark import SparkContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.ordering import exact_medians, running_totals
+from pitwall.session import materialize
 from pitwall.sources.schemas import LABEL, MODEL_INPUTS
 
 ENTRY_KEY = ["series_id", "year", "race_name", "driver_abbreviation"]
@@ -181,26 +184,54 @@ def stratified_folds(df: DataFrame, folds: int = 3, label: str = LABEL,
     return numbered.withColumn("fold", (F.col("_n_one") % folds).cast("int")).drop("_h", "_one", "_n_one")
 
 
+def leading_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The ensemble as it stood after ``rounds`` rounds of boosting. Every round draws its rows and
+    columns by its own seed, so this equals a fit that stops there."""
+    java, jvm = model._java_obj, SparkContext._jvm
+    shorter = GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        java.uid(), java.trees()[:rounds], java.treeWeights()[:rounds]))
+    return shorter.setFeaturesCol(model.getFeaturesCol())
+
+
+def positive_f1(predicted: DataFrame, label: str = LABEL) -> float:
+    """F1 of class 1, and 0 where it is neither present nor predicted."""
+    hit, said, real = ((F.col(label) == 1) & (F.col("prediction") == 1), F.col("prediction") == 1, F.col(label) == 1)
+    row = predicted.agg(F.count_if(hit).alias("hit"), (F.count_if(said) + F.count_if(real)).alias("all")).first()
+    return 2 * row["hit"] / row["all"] if row["all"] else 0.0
+
+
 def grid_search(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL,
                 grid: Mapping[str, Sequence] = BOOSTED_GRID, folds: int = 3,
-                parallelism: int = 4, seed: int = SEED) -> tuple[PipelineModel, dict]:
-    """Choose boosted-tree parameters by mean positive-class F1 over
-    stratified folds, then refit on all training rows. Returns the refitted
-    model and the chosen parameters."""
-    gbt = boosted_estimator(label, seed)
-    builder = ParamGridBuilder()
-    for name, values in grid.items():
-        builder = builder.addGrid(gbt.getParam(name), list(values))
-    params = builder.build()
-    evaluator = MulticlassClassificationEvaluator(labelCol=label, metricName="fMeasureByLabel",
-                                                  metricLabel=1.0)
+                parallelism: int = 8, seed: int = SEED) -> tuple[PipelineModel, list[dict]]:
+    """Choose boosted-tree parameters by mean positive-class F1 over stratified
+    folds, then refit on all training rows. Returns the refitted model and every
+    candidate with its ``f1``, best first (ties keep the order of ``grid``).
+
+    Candidates that differ only in the number of rounds (``maxIter``) share one fit
+    per fold: the longest is fitted and judged after each of the numbers asked for.
+    Independent fits are submitted from ``parallelism`` threads.
+    """
     data = _assembler(inputs).transform(stratified_folds(train, folds, label, seed=seed))
-    cv = CrossValidator(estimator=gbt, estimatorParamMaps=params, evaluator=evaluator,
-                        foldCol="fold", parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(data)
-    best = params[max(range(len(params)), key=lambda i: cv_model.avgMetrics[i])]
-    chosen = {p.name: v for p, v in best.items()}
-    return train_boosted(train, inputs, label, seed, **chosen), chosen
+    data = materialize(data.select(VECTOR, label, "fold"), "grid-search")
+    rounds = sorted(grid["maxIter"])
+    names = [n for n in grid if n != "maxIter"]
+    settings = [dict(zip(names, values, strict=True)) for values in product(*(grid[n] for n in names))]
+
+    def judge(job: tuple[dict, int]) -> list[float]:
+        setting, fold = job
+        longest = boosted_estimator(label, seed, maxIter=rounds[-1], **setting).fit(data.filter(F.col("fold") != fold))
+        held_out = data.filter(F.col("fold") == fold)
+        return [positive_f1(leading_rounds(longest, n).transform(held_out), label) for n in rounds]
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(judge, [(s, fold) for s in settings for fold in range(folds)]))
+    candidates = []
+    for i, setting in enumerate(settings):
+        own = scores[i * folds:(i + 1) * folds]
+        candidates += [{**setting, "maxIter": n, "f1": sum(f[j] for f in own) / folds} for j, n in enumerate(rounds)]
+    candidates.sort(key=lambda c: -c["f1"])
+    chosen = {k: v for k, v in candidates[0].items() if k != "f1"}
+    return train_boosted(train, inputs, label, seed, **chosen), candidates
 
 
 def _log_loss(scored: DataFrame, label: str) -> float:

@@ -129,13 +129,16 @@ def train_mlp(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> Dat
 
 def grid_search(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
                 grid=ml.BOOSTED_GRID) -> DataFrame:
-    """Choose boosted-tree parameters by three-fold positive-class F1, refit,
-    and report the chosen parameters with test-season metrics. The default
-    grid fits 36 candidates on each fold."""
+    """Every candidate of the boosted-tree grid with its mean F1 over three folds of
+    the training seasons, ranked; the best one is refitted on all of them, and its
+    row also has that model's metrics on the test season."""
     data = prepared(spark, root, test_year)
-    model, chosen = ml.grid_search(_train(data), grid=grid)
-    metrics = _metrics_of(model, data, "boosted")
-    return metrics.select("*", *[F.lit(float(v)).alias(k) for k, v in sorted(chosen.items())])
+    model, candidates = ml.grid_search(_train(data), grid=grid)
+    rows = [(i, int(c["maxDepth"]), float(c["stepSize"]), int(c["maxIter"]), float(c["subsamplingRate"]), float(c["f1"]))
+            for i, c in enumerate(candidates, 1)]
+    ranked = spark.createDataFrame(rows, "rank int, max_depth int, learning_rate double, rounds int, subsample double, fold_f1 double")
+    refitted = _metrics_of(model, data, "boosted").select(F.lit(1).alias("rank"), "accuracy", "precision", "recall", "f1")
+    return ranked.join(refitted, "rank", "left")
 
 
 def score(spark: SparkSession, root: str, test_year: int = TEST_YEAR) -> DataFrame:
