@@ -369,13 +369,15 @@ def add_season_features(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFram
             .drop("_date_rank"))
 
 
-def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized: bool = True) -> DataFrame:
-    """Entries plus the 29 feature columns, in their documented order.
+def unfilled_features(entries: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+    """Entries plus the 29 feature columns, in their documented order, before the
+    gaps that take a column mean are filled.
 
-    Rows without a team or circuit are left out of the result (team and
-    circuit statistics are undefined for them), and remaining gaps are filled:
-    both trends with 0, circuit podiums with 0, circuit mean finish with 10,
-    and circuit difficulty and both speeds with their column means.
+    Rows without a team or circuit are left out (team and circuit statistics are
+    undefined for them), and gaps with a natural value are filled: both trends
+    with 0, circuit podiums with 0, circuit mean finish with 10. Every value
+    depends on rows of its own championship only, so championships can be
+    recomputed one by one.
 
     The columns are added in three stages, ordered so that the entries are
     shuffled once per partitioning: the driver's entry index; the driver
@@ -384,12 +386,6 @@ def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized:
     team and circuit features. A partitioning by season also serves the
     per-race standings, so the plan has four exchanges: driver, season, team
     and circuit.
-
-    The column means need a pass over the finished features before the fill.
-    With ``materialized`` the unfilled features are written once under the
-    checkpoint folder and both the means and the fill read them, so the
-    entries and their windows are computed once; without it the plan stays
-    lazy and computes them for each of the two passes.
     """
     df = entries.filter(F.col(DRIVER).isNotNull())
     df = df.withColumns(entry_index_columns(scope))
@@ -405,8 +401,20 @@ def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized:
         **strategy_columns(),
     })
     df = df.drop("_entry_index", "_date_rank").filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
-    df = df.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS)
-    df = fill_constants(df)
+    return fill_constants(df.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS))
+
+
+def add_features(entries: DataFrame, scope: Sequence[str] = SCOPE, materialized: bool = True) -> DataFrame:
+    """:func:`unfilled_features` with the remaining gaps, those of circuit
+    difficulty and both speeds, filled by their column means.
+
+    The column means need a pass over the finished features before the fill.
+    With ``materialized`` the unfilled features are written once under the
+    checkpoint folder and both the means and the fill read them, so the
+    entries and their windows are computed once; without it the plan stays
+    lazy and computes them for each of the two passes.
+    """
+    df = unfilled_features(entries, scope)
     if materialized:
         df = materialize(df, "features-unfilled")
     return fill_means(df)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.collect import assemble_entries
 from pitwall.session import materialize
-from pitwall.sources.files import ENTRIES_PARTITIONS, read_entries, write_entries
+from pitwall.sources.files import ENTRIES_PARTITIONS, empty_partitions, read_entries, write_entries
 from pitwall.sources.schemas import ENTRY_KEY, RACE_KEY
 from pitwall.sources.tables import RaceFeeds
 
@@ -103,7 +103,8 @@ def replace_stored_races(spark: SparkSession, path: str, new: DataFrame,
 
     The replacement content of those partitions (their surviving rows plus the
     new ones) is written under the checkpoint folder first, so the overwrite
-    never reads the files it replaces. Returns the stored table.
+    never reads the files it replaces. A season that loses its last race is
+    left without rows. Returns the stored table.
     """
     stored = read_entries(spark, path)
     new = materialize(new.select(*stored.columns), "replacement-batch")
@@ -111,5 +112,8 @@ def replace_stored_races(spark: SparkSession, path: str, new: DataFrame,
     parts = (parts.unionByName(races.select(*ENTRIES_PARTITIONS)) if races is not None else parts).distinct()
     affected = stored.join(parts, on=ENTRIES_PARTITIONS, how="left_semi")
     content = materialize(replace_races(affected, new, races=races), "entries-replacement")
+    emptied = affected.select(*ENTRIES_PARTITIONS).distinct().join(content, on=ENTRIES_PARTITIONS, how="left_anti")
+    emptied = materialize(emptied, "emptied-partitions")
     write_entries(content, path, overwrite_partitions=True)
+    empty_partitions(stored, path, emptied, ENTRIES_PARTITIONS)
     return read_entries(spark, path)

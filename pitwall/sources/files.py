@@ -109,3 +109,15 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read an entries table written by :func:`write_entries`, in column order."""
     df = spark.read.schema(ENTRIES).parquet(path)
     return df.select(*[f.name for f in ENTRIES.fields])
+
+
+def empty_partitions(df: DataFrame, path: str, partitions: DataFrame, by: Sequence[str]) -> None:
+    """Leave no rows in the given partitions (rows of the columns ``by``) of the
+    table at ``path``, whose other columns are those of ``df``.
+
+    A dynamic overwrite replaces only partitions that get rows; one that loses
+    all of its rows has to be overwritten by name.
+    """
+    none = df.drop(*by).limit(0)
+    for row in partitions.select(*by).distinct().collect():
+        none.write.mode("overwrite").parquet("/".join([path.rstrip("/"), *[f"{c}={row[c]}" for c in by]]))

@@ -3,8 +3,10 @@
 Landing announcements (manifests) are read as a file stream. Each micro-batch
 names races; their entries are rebuilt from every raw row of those events and
 replace the races in the stored table, rewriting only the (series, season)
-partitions involved; the feature table is then recomputed, because season
-progress, encodings and fills change for older rows too.
+partitions involved. The feature table is then brought up to date: a new result
+changes season progress, encodings and circuit statistics of older rows too, but
+only within its championship, so just the championships of the batch are
+recomputed and rewritten.
 
 Progress lives in the stream's checkpoint. Replacing a race is idempotent, so
 a micro-batch that is re-run after a failure or restart leaves the same table,
@@ -18,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.collect import assemble_entries
-from pitwall.operators.features import add_features
+from pitwall.operators.features import fill_means, unfilled_features
 from pitwall.operators.maintain import replace_stored_races
-from pitwall.session import scratch_path
-from pitwall.sources.files import read_entries, write_entries
-from pitwall.sources.schemas import ENTRIES, RACE_MANIFESTS
+from pitwall.session import materialize, scratch_path
+from pitwall.sources.files import empty_partitions, read_entries, write_entries
+from pitwall.sources.schemas import ENTRIES, ENTRIES_COLUMNS, FEATURE_COLUMNS, RACE_MANIFESTS
 from pitwall.sources.tables import RaceFeeds, read_feeds, table_path
 
 
@@ -68,20 +70,44 @@ def feeds_for_events(feeds: RaceFeeds, events: DataFrame) -> RaceFeeds:
     )
 
 
+def refresh_features(spark: SparkSession, entries_path: str, features_path: str, series: DataFrame) -> None:
+    """Recompute the stored features of the championships in ``series`` from the stored entries.
+
+    Each championship is a partition of its own and is replaced as a whole, so
+    a reader meets either its old or its new features."""
+    series = series.select("series_id").distinct()
+    stored = read_entries(spark, entries_path)
+    fresh = materialize(unfilled_features(stored.join(series, on="series_id", how="left_semi")), "features-refresh")
+    if path_exists(spark, features_path):
+        held = spark.read.parquet(features_path).select(F.col("series_id").cast("bigint")).distinct()
+        gone = series.join(fresh, on="series_id", how="left_anti").join(held, on="series_id", how="left_semi")
+        empty_partitions(fresh, features_path, gone, ["series_id"])
+    if fresh.limit(1).count():
+        (fresh.repartitionByRange("series_id", "driver_abbreviation").write.partitionBy("series_id")
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(features_path))
+
+
+def read_features(spark: SparkSession, features_path: str) -> DataFrame:
+    """The stored feature table. Gaps that take a column mean are filled here,
+    because every landed race moves the means of the whole table."""
+    stored = spark.read.parquet(features_path).withColumn("series_id", F.col("series_id").cast("bigint"))
+    return fill_means(stored.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS))
+
+
 def apply_landed_races(spark: SparkSession, manifests: DataFrame, feeds: RaceFeeds,
                        entries_path: str, features_path: str | None = None) -> None:
     """Rebuild the announced races and replace them in the stored table,
-    then recompute the stored feature table. An announced race that now gives
-    no rows loses its stored ones."""
+    then bring the stored features of their championships up to date. An
+    announced race that now gives no rows loses its stored ones."""
     sub = feeds_for_events(feeds, manifests)
     rebuilt = assemble_entries(sub.events, sub.results, sub.laps, sub.weather)
+    races = materialize(sub.events.select("series_id", "year", F.col("event_name").alias("race_name")), "landed-races")
     if path_exists(spark, entries_path):
-        races = sub.events.select("series_id", "year", F.col("event_name").alias("race_name"))
         replace_stored_races(spark, entries_path, rebuilt, races)
     else:
         write_entries(rebuilt, entries_path)
     if features_path:
-        add_features(read_entries(spark, entries_path)).write.mode("overwrite").parquet(features_path)
+        refresh_features(spark, entries_path, features_path, races)
 
 
 def start_ingest(spark: SparkSession, root: str, entries_path: str, checkpoint: str,
