@@ -35,6 +35,23 @@ def lap_seconds(ms: str | Column = "lap_time_ms") -> Column:
     return col_or(ms) / F.lit(1000.0)
 
 
+def wall_clock_micros(t: str | Column) -> Column:
+    """Microseconds on the wall clock since 1970, of a timestamp without a zone: differences
+    do not depend on the session's time zone."""
+    t = col_or(t)
+    seconds = F.unix_date(t.cast("date")).cast("bigint") * 86_400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def date_from_text(text: str | Column) -> Column:
+    """The moment that a text names as ``YYYY-MM-DD``, alone or followed by a time after a space
+    or T; midnight without a time. White space around it does not matter. NULL for any other text
+    and for days that do not exist."""
+    trimmed = F.regexp_replace(col_or(text), r"^\s+|\s+$", "")
+    layout = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
+    return F.when(trimmed.rlike(layout), trimmed.try_cast("timestamp_ntz"))
+
+
 def podium_flag(finish: str | Column = "finish_position", top: int = 3) -> Column:
     """1 when the finish is within ``top``, else 0 (NULL finishes give 0)."""
     return F.when(col_or(finish) <= top, 1).otherwise(0).cast("int")

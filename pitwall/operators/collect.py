@@ -9,13 +9,16 @@ row per driver per race before they meet any other table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import KNOWN_COMPOUNDS, lap_seconds, podium_flag
+from pitwall.functions.columns import KNOWN_COMPOUNDS, date_from_text, lap_seconds, podium_flag
 from pitwall.sources.schemas import ENTRIES, ENTRIES_BASIC_COLUMNS, ENTRIES_COLUMNS
 
+LOG = logging.getLogger(__name__)
+
 # Finish and grid slot given to a car with no classified position.
 SENTINEL = 99
 
@@ -52,6 +55,18 @@ def completed_races(events: DataFrame, as_of=None, date_col: str = "event_date")
     return out
 
 
+def race_dates(df: DataFrame, text: str = "date_text") -> DataFrame:
+    """Add the moment that a date text names (``race_date``), its day as text
+    (``race_day``) and whether there is a text that names none (``unreadable``),
+    and log how many do. See :func:`pitwall.functions.columns.date_from_text`."""
+    df = df.withColumn("race_date", date_from_text(text))
+    df = df.withColumns({"race_day": F.date_format("race_date", "yyyy-MM-dd"),
+                         "unreadable": F.col(text).isNotNull() & F.col("race_date").isNull()})
+    unreadable = df.filter("unreadable").count()
+    LOG.log(logging.WARNING if unreadable else logging.INFO, "%d unreadable race dates", unreadable)
+    return df
+
+
 def valid_laps(laps: DataFrame) -> DataFrame:
     """Laps that have a time, with their duration in seconds. No other test is
     applied: pit, yellow-flag and red-flag laps stay."""

@@ -369,12 +369,12 @@ def add_season_features(df: DataFrame, scope: Sequence[str] = SCOPE) -> DataFram
             .drop("_date_rank"))
 
 
-def unfilled_features(entries: DataFrame, scope: Sequence[str] = SCOPE) -> DataFrame:
+def unfilled_features(entries: DataFrame, scope: Sequence[str] = SCOPE, whole: bool = False) -> DataFrame:
     """Entries plus the 29 feature columns, in their documented order, before the
     gaps that take a column mean are filled.
 
-    Rows without a team or circuit are left out (team and circuit statistics are
-    undefined for them), and gaps with a natural value are filled: both trends
+    Rows without a team or circuit are left out, as team and circuit statistics are
+    undefined for them; with ``whole`` they stay, with NULL in these. Gaps with a natural value are filled: both trends
     with 0, circuit podiums with 0, circuit mean finish with 10. Every value
     depends on rows of its own championship only, so championships can be
     recomputed one by one.
@@ -400,7 +400,12 @@ def unfilled_features(entries: DataFrame, scope: Sequence[str] = SCOPE) -> DataF
         **grid_flag_columns(),
         **strategy_columns(),
     })
-    df = df.drop("_entry_index", "_date_rank").filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
+    df = df.drop("_entry_index", "_date_rank")
+    if whole:
+        at_circuit = F.col("circuit_name").isNotNull()
+        df = df.withColumns({c: F.when(at_circuit, F.col(c)) for c in circuit_history_columns(10.0, scope)})
+    else:
+        df = df.filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull())
     return fill_constants(df.select(*ENTRIES_COLUMNS, *FEATURE_COLUMNS))
 
 

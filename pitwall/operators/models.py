@@ -10,7 +10,7 @@ the Spark driver; every pass over rows runs on the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
@@ -240,43 +240,57 @@ def _log_loss(scored: DataFrame, label: str) -> float:
     return float(scored.agg(F.avg(loss)).first()[0])
 
 
+def best_before_patience_ends(attempts: Iterable[tuple[object, float]], patience: int) -> object:
+    """The attempt with the lowest loss, taking no more attempts once ``patience`` of them in
+    a row have brought no gain."""
+    best, least, idle = None, float("inf"), 0
+    for attempt, loss in attempts:
+        if loss < least:
+            best, least, idle = attempt, loss, 0
+        else:
+            idle += 1
+            if best is None:
+                best = attempt
+        if idle >= patience:
+            break
+    return best
+
+
 def train_mlp(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, label: str = LABEL,
-              hidden: Sequence[int] = (128, 64, 32), holdout: float = 0.15,
-              checkpoints: Sequence[int] = (25, 50, 100), seed: int = SEED) -> PipelineModel:
+              hidden: Sequence[int] = (128, 64, 32), holdout: float = 0.15, max_iter: int = 100,
+              every: int = 5, patience: int = 10, seed: int = SEED) -> PipelineModel:
     """Feed-forward network with the given hidden layers on standardised
     inputs, stopped early on a holdout.
 
     The latest ``holdout`` share of training rows (by race date) is held
-    out; undated rows are trained on. The network trains on the rest, continuing from its own weights up
-    to each iteration count in ``checkpoints``; the weights with the lowest
-    holdout log loss are kept. Without holdout rows the network trains on
-    all rows for the largest count.
+    out; undated rows are trained on. The network trains on the rest, continuing from its
+    own weights, and is judged on the holdout every ``every`` iterations. After ``patience``
+    judgements without a lower log loss, or ``max_iter`` iterations, the weights with the
+    lowest one are kept. Without holdout rows the network trains on all rows for
+    ``max_iter`` iterations.
     """
     when = F.unix_seconds(F.col("race_date").cast("timestamp"))
     cutoff = train.agg(F.percentile_approx(when, 1 - holdout, 10000)).first()[0]
     fit_part = train.filter(when.isNull() | (when <= cutoff))
     hold_part = train.filter(when > cutoff)
-    if not (hold_part.limit(1).count() and fit_part.limit(1).count()):
-        fit_part, hold_part, checkpoints = train, None, [max(checkpoints)]
-    scaler = Standardizer.fit(fit_part, inputs)
+    judged = bool(hold_part.limit(1).count() and fit_part.limit(1).count())
+    scaler = Standardizer.fit(fit_part if judged else train, inputs)
     prefix = PipelineModel(stages=[scaler.as_stage(), _assembler(inputs)])
-    fit_vec = prefix.transform(fit_part).select(VECTOR, label).persist()
-    layers = [len(inputs), *hidden, 2]
-    best, best_loss, weights, done = None, float("inf"), None, 0
-    for target in sorted(checkpoints):
-        mlp = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=label, layers=layers,
-                                             maxIter=target - done, blockSize=32, seed=seed)
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        net = mlp.fit(fit_vec)
-        weights, done = net.weights, target
-        model = PipelineModel(stages=[*prefix.stages, net])
-        if hold_part is None:
-            best = model
-            break
-        loss = _log_loss(with_probability(model.transform(hold_part)), label)
-        if loss < best_loss:
-            best, best_loss = model, loss
+    fit_vec = prefix.transform(fit_part if judged else train).select(VECTOR, label).persist()
+
+    def attempts(step: int) -> Iterator[tuple[PipelineModel, float]]:
+        weights = None
+        for _ in range(0, max_iter, step):
+            mlp = MultilayerPerceptronClassifier(featuresCol=VECTOR, labelCol=label, layers=[len(inputs), *hidden, 2],
+                                                 maxIter=step, blockSize=32, seed=seed)
+            if weights is not None:
+                mlp.setInitialWeights(weights)
+            net = mlp.fit(fit_vec)
+            weights = net.weights
+            model = PipelineModel(stages=[*prefix.stages, net])
+            yield model, _log_loss(with_probability(model.transform(hold_part)), label) if judged else 0.0
+
+    best = best_before_patience_ends(attempts(every if judged else max_iter), patience)
     fit_vec.unpersist()
     return best
 

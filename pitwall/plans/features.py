@@ -107,8 +107,17 @@ def circuit_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def circuit_experience(spark: SparkSession, root: str) -> DataFrame:
-    """Number of the driver's earlier visits to the same circuit."""
-    return circuit_history(spark, root).select(*KEY, "circuit_experience")
+    """Number of the driver's earlier visits to the same circuit. Undated visits
+    come last, by season and race."""
+    df = _entries(spark, root).filter(F.col("circuit_name").isNotNull())
+    return circuit_visits(df).select(*KEY, "circuit_experience")
+
+
+def circuit_visits(entries: DataFrame) -> DataFrame:
+    """``entries`` with the circuit history, undated visits ordered by season before race name."""
+    season = F.when(F.col("race_date").isNull(), F.col("year"))
+    ordered = feat.circuit_history(entries.withColumn("race_name", F.struct(season, "race_name")))
+    return ordered.withColumn("race_name", F.col("race_name.race_name"))
 
 
 def recent_grid(spark: SparkSession, root: str) -> DataFrame:

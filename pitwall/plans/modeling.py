@@ -19,7 +19,7 @@ from pitwall.operators import evaluate as ev
 from pitwall.operators import forecast as fc
 from pitwall.operators import models as ml
 from pitwall.operators import reports as rep
-from pitwall.operators.features import add_features
+from pitwall.operators.features import add_features, fill_means, unfilled_features
 from pitwall.plans.collection import entries as build_entries_table
 from pitwall.plans.collection import entries_once
 from pitwall.plans.features import before_race
@@ -258,8 +258,9 @@ def persist_models(spark: SparkSession, root: str, test_year: int = TEST_YEAR,
 
 def latest_snapshot(spark: SparkSession, root: str, year: int = TEST_YEAR) -> DataFrame:
     """Each driver's latest non-NULL value of a few features in a season."""
-    return fc.latest_snapshot(_features(spark, root), year,
-                              ["team_name", "recent_podiums_5", "recent_points_avg_5", "avg_speed"])
+    columns = ["team_name", "recent_podiums_5", "recent_points_avg_5", "avg_speed"]
+    asked = unfilled_features(build_entries_table(spark, root)).select(*ENTRY_KEY, "race_date", *columns)
+    return fc.latest_snapshot(fill_means(materialize(asked, "snapshot-features")), year, columns)
 
 
 def attach_circuit_record(spark: SparkSession, root: str, year: int = TEST_YEAR,
@@ -322,16 +323,18 @@ def forecast_podium(spark: SparkSession, root: str, year: int = TEST_YEAR,
     """Forecast the podium of a coming race and write it as a headered CSV.
 
     ``model_path`` names a forest saved by :func:`train_and_compare`; without
-    it a forest is fitted on the seasons before ``year``. The CSV goes to
+    it a forest is fitted on all entries of the seasons before ``year``, those
+    without a team or circuit included. The CSV goes to
     ``out`` (default: a fresh folder under the checkpoint directory) and the
     written file is returned as read back.
     """
     entries = entries_once(spark, root)
-    feats = add_features(entries)
+    every = materialize(unfilled_features(entries, whole=True), "forecast-features")
     if model_path:
         model = ml.load_model(model_path, "forest")
     else:
-        model = ml.train_forest(_train(prepared_from(feats, year)))
+        model = ml.train_forest(_train(prepared_from(fill_means(every), year)))
+    feats = fill_means(every.filter(F.col("team_name").isNotNull() & F.col("circuit_name").isNotNull()))
     ranked = forecast(entries, model, year, pattern, features=feats)
     out = out or scratch_path(spark, "forecast")
     write_csv(ranked, out)

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import matches
 from pitwall.operators import collect, forecast
+from pitwall.operators.features import unfilled_features
 from pitwall.operators.maintain import replace_races, union_batches
-from pitwall.plans import reports
+from pitwall.operators.models import best_before_patience_ends
+from pitwall.plans import modeling, reports
 from pitwall.plans.collection import entries
+from pitwall.plans.features import circuit_visits
 from pitwall.plans.updates import stale_races
 from pitwall.sources.files import read_csv, write_csv
 from pitwall.sources.tables import read_table
@@ -71,3 +74,36 @@ def test_union_of_batches_aligns_names(spark):
 def test_no_race_is_stale_after_a_build_of_everything(spark, tiny):
     assert stale_races(spark, tiny, datetime(2100, 1, 1)).count() == 0
     assert stale_races(spark, tiny).count() > 0
+
+
+def test_undated_visits_come_last_by_season_then_name(spark):
+    rows = [("2021 Z", 2021, "Z GP", None), ("2022 A", 2022, "A GP", None), ("2023 B", 2023, "B GP", datetime(2023, 5, 1))]
+    df = spark.createDataFrame([(1, y, n, d, "Ring", "AAA", 5, 0, "x") for _, y, n, d in rows], (
+        "series_id bigint, year int, race_name string, race_date timestamp_ntz, circuit_name string, "
+        "driver_abbreviation string, finish_position int, on_podium int, team_name string"))
+    got = {(r.year, r.race_name): r.circuit_experience for r in circuit_visits(df).collect()}
+    assert got == {(2023, "B GP"): 0, (2021, "Z GP"): 1, (2022, "A GP"): 2}
+
+
+def test_entries_without_team_or_circuit_are_kept_on_request(spark, odd):
+    rows = entries(spark, odd)
+    rows = rows.withColumn("circuit_name", F.when(F.col("driver_abbreviation") > "M", F.col("circuit_name")))
+    whole, some = unfilled_features(rows, whole=True), unfilled_features(rows)
+    lone = whole.filter(F.col("circuit_name").isNull())
+    assert whole.count() == rows.count() > some.count() > 0 and lone.count() > 0
+    assert lone.filter("circuit_historical_avg_finish <> 10 OR circuit_difficulty IS NOT NULL").count() == 0
+
+
+def test_training_stops_when_patience_ends():
+    taken = []
+    losses = [5, 4, 3, 3, 6, 3.5, 2, 1]
+    attempts = ((taken.append(i) or i, loss) for i, loss in enumerate(losses))
+    assert best_before_patience_ends(attempts, 3) == 2 and taken == [0, 1, 2, 3, 4, 5]
+    assert best_before_patience_ends(iter([("only", float("nan"))]), 3) == "only"
+
+
+def test_snapshot_computes_only_the_features_asked_for(spark, tiny, monkeypatch):
+    written = []
+    monkeypatch.setattr(modeling, "materialize", lambda df, name: written.extend(df.columns) or df)
+    modeling.latest_snapshot(spark, tiny)
+    assert len(written) == 9
