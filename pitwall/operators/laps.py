@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import KNOWN_COMPOUNDS, wall_clock_micros
-from pitwall.operators.collect import LAP_KEY, completed_races
+from pitwall.operators.collect import LAP_KEY, SENTINEL, completed_races
+from pitwall.sources.schemas import RACE_KEY
 
 #: A lap within this share (in hundredths) of the driver's fastest in the race counts as run at full pace.
 FULL_PACE = 107
@@ -73,6 +74,14 @@ def gaps_by_lap(events: DataFrame, laps: DataFrame) -> DataFrame:
                        F.when(F.col("_before").isNull(), 0).otherwise(F.size(passed)).cast("bigint").alias("overtakes"))
 
 
+def main_compound() -> Column:
+    """Aggregate of a stint's laps: the known compound on most of them (``name``, of equally
+    frequent ones the alphabetically first) and on how many (``laps``)."""
+    counts = [F.struct(F.count_if(F.col("compound") == name).alias("laps"), F.lit(-place).alias("place"), F.lit(name).alias("name"))
+              for place, name in enumerate(sorted(KNOWN_COMPOUNDS))]
+    return F.greatest(*counts)
+
+
 def stint_survival(events: DataFrame, laps: DataFrame) -> DataFrame:
     """Chance that a stint outlasts a number of laps, per championship and compound.
 
@@ -81,12 +90,8 @@ def stint_survival(events: DataFrame, laps: DataFrame) -> DataFrame:
     without a known compound is left out.
     """
     laps = race_laps(laps, "stint", "compound", "pit_in_ms", events=events)
-    names = sorted(KNOWN_COMPOUNDS)
     stints = laps.groupBy("event_id", "driver", "stint").agg(
-        F.count("*").alias("stint_laps"), (F.count("pit_in_ms") > 0).alias("_stopped"),
-        # of equally frequent compounds the alphabetically last has the greatest number, hence the minus
-        F.greatest(*[F.struct(F.count_if(F.col("compound") == n).alias("laps"), F.lit(-i).alias("place"), F.lit(n).alias("name"))
-                     for i, n in enumerate(names)]).alias("_most"))
+        F.count("*").alias("stint_laps"), (F.count("pit_in_ms") > 0).alias("_stopped"), main_compound().alias("_most"))
     stints = stints.filter("_most.laps > 0").join(events.select("event_id", "series_id"), "event_id")
     lengths = stints.groupBy("series_id", F.col("_most.name").alias("compound"), "stint_laps").agg(
         F.count("*").alias("_stints"), F.count_if("_stopped").alias("ended"))
@@ -97,6 +102,48 @@ def stint_survival(events: DataFrame, laps: DataFrame) -> DataFrame:
     return lengths.filter("ended > 0").select("series_id", "compound", "stint_laps", "at_risk", "ended", "survival")
 
 
+def race_strategies(entries: DataFrame, events: DataFrame, laps: DataFrame) -> DataFrame:
+    """Tyre strategy, time lost in stops and places gained of every entry.
+
+    ``strategy`` joins the compounds of the stints in order, each that of most of its laps
+    (of equally frequent ones the alphabetically first) or UNKNOWN. A stop costs what its lap and
+    the next took beyond two ordinary laps, an ordinary lap being the driver's median of
+    timed laps that neither end nor follow a stop.
+    """
+    laps = race_laps(laps, "lap_time_ms", "stint", "compound", "pit_in_ms", events=events)
+    driver = Window.partitionBy("event_id", "driver").orderBy("lap_number")
+    stop = F.col("pit_in_ms").isNotNull()
+    beside = lambda c, step: F.when(F.lead("lap_number", step).over(driver) == F.col("lap_number") + step, F.lead(c, step).over(driver))
+    laps = laps.withColumns({"_next": beside("lap_time_ms", 1), "_after": beside("pit_in_ms", -1).isNotNull()})
+    measured = stop & F.col("lap_time_ms").isNotNull() & F.col("_next").isNotNull()
+    stints = laps.groupBy("event_id", "driver", "stint").agg(
+        main_compound().alias("_most"), F.count_if(stop).alias("stops"), F.count_if(measured).alias("measured"),
+        F.sum(F.when(measured, F.col("lap_time_ms") + F.col("_next"))).alias("lost"),
+        F.collect_list(F.when(~stop & ~F.col("_after"), F.col("lap_time_ms"))).alias("ordinary"))
+    compound = F.when(F.col("_most.laps") > 0, F.col("_most.name")).otherwise("UNKNOWN")
+    drives = stints.groupBy("event_id", "driver").agg(
+        F.sort_array(F.collect_list(F.struct("stint", compound.alias("compound")))).alias("stints"),
+        F.sum("stops").alias("stops"), F.sum("measured").alias("measured"), F.sum("lost").alias("lost"),
+        F.sort_array(F.flatten(F.collect_list("ordinary"))).alias("ordinary"))
+    n = F.size("ordinary")
+    middle = lambda place: F.try_element_at("ordinary", place.cast("int"))
+    twice_median = middle(F.floor((n + 1) / 2)) + middle(F.floor(n / 2) + 1)
+    drives = drives.join(events.select("event_id", "series_id", "year", F.col("event_name").alias("race_name")), "event_id")
+    gained = F.when((F.col("grid_position") != 0) & (F.col("grid_position") != SENTINEL) & (F.col("finish_position") != SENTINEL),
+                    F.col("grid_position") - F.col("finish_position"))
+    return entries.join(drives.withColumnRenamed("driver", "driver_abbreviation"), [*RACE_KEY, "driver_abbreviation"], "left").select(
+        *RACE_KEY, "driver_abbreviation", F.array_join("stints.compound", "-").alias("strategy"), "stops",
+        F.when(F.col("measured") > 0, (F.col("lost") - F.col("measured") * F.when(n > 0, twice_median)) / 1000.0).alias("stop_loss_seconds"),
+        gained.alias("places_gained"), "finish_position")
+
+
+def strategy_summary(strategies: DataFrame) -> DataFrame:
+    """Per race and strategy: drivers, and the mean and best finish of those classified."""
+    finish = F.nullif("finish_position", F.lit(SENTINEL))
+    return strategies.groupBy(*RACE_KEY, "strategy").agg(
+        F.count("*").alias("drivers"), F.avg(finish).alias("mean_finish"), F.min(finish).alias("best_finish"))
+
+
 def steady_phases(times: np.ndarray, penalty: float) -> list[int]:
     """Starts of the phases that minimise the squared differences from each phase's mean plus
     ``penalty`` per phase. Of equal totals, the fewest phases and then the earliest boundaries.

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.operators.collect import assemble_entries
+from pitwall.operators.collect import LAP_KEY, assemble_entries, completed_races
 from pitwall.session import materialize
 from pitwall.sources.files import ENTRIES_PARTITIONS, empty_partitions, read_entries, write_entries
 from pitwall.sources.schemas import ENTRY_KEY, RACE_KEY
@@ -117,3 +117,24 @@ def replace_stored_races(spark: SparkSession, path: str, new: DataFrame,
     write_entries(content, path, overwrite_partitions=True)
     empty_partitions(stored, path, emptied, ENTRIES_PARTITIONS)
     return read_entries(spark, path)
+
+
+def missing_cars(entries: DataFrame, feeds: RaceFeeds) -> DataFrame:
+    """Cars that ran or were classified in a race but have no row in ``entries``, with the reason.
+
+    ``reason`` is the first that applies: ``no_result`` (in no result row), ``no_driver_code`` (none of
+    its results names a driver), ``no_laps`` (no lap of the race has one of its codes), ``no_timed_lap``
+    (none of these is timed), else ``other``. ``timed_laps`` counts the laps that the entries lack.
+    """
+    races = completed_races(feeds.events).select("event_id", "series_id", "year", F.col("event_name").alias("race_name"))
+    car = ["event_id", "driver_number"]
+    laps = feeds.laps.select(*LAP_KEY, "driver_number", (F.col("lap_time_ms").isNotNull()).alias("timed")).repartition("event_id").distinct()
+    coded = feeds.results.groupBy(*car).agg(F.collect_set("abbreviation").alias("codes"))
+    driven = laps.groupBy(*car).agg(F.count_if("timed").alias("timed_laps"))
+    by_code = laps.groupBy("event_id", F.col("driver").alias("code")).agg(F.max("timed").alias("timed"))
+    found = coded.select(*car, F.explode("codes").alias("code")).join(by_code, ["event_id", "code"]).groupBy(*car).agg(F.max("timed").alias("timed"))
+    stored = entries.select(*RACE_KEY, "driver_number").join(races, RACE_KEY).select(*car).distinct()
+    cars = coded.join(driven, car, "full").join(found, car, "left").join(stored, car, "left_anti").join(races, "event_id")
+    reason = (F.when(F.col("codes").isNull(), "no_result").when(F.size("codes") == 0, "no_driver_code")
+              .when(F.col("timed").isNull(), "no_laps").when(~F.col("timed"), "no_timed_lap").otherwise("other"))
+    return cars.select("event_id", *RACE_KEY, "driver_number", reason.alias("reason"), F.coalesce("timed_laps", F.lit(0)).alias("timed_laps"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.operators.collect import SENTINEL
+from pitwall.operators.collect import SENTINEL, completed_races
 from pitwall.sources.schemas import RACE_KEY
 
 DRIVER = "driver_abbreviation"
@@ -127,3 +127,67 @@ def driver_team_effects(entries: DataFrame) -> DataFrame:
                          "group_name": pa.array(drivers[group].tolist(), pa.string()), "entries": held.astype(np.int64), "effect": effects})
 
     return pairs.groupBy("series_id").applyInArrow(fit, "series_id bigint, kind string, name string, group_name string, entries bigint, effect double")
+
+
+def teammate_duels(entries: DataFrame) -> DataFrame:
+    """Who of two team-mates started and finished ahead and scored more, per season.
+
+    Only races that both drove for the team count. A start from the pit lane or without a slot
+    is behind every other, and so is an unclassified finish; level positions count for
+    neither. ``driver_a`` is the alphabetically first.
+    """
+    slot = F.when(F.col("grid_position") == 0, SENTINEL).otherwise(F.col("grid_position"))
+    crews = entries.filter(F.col("team_name").isNotNull()).groupBy(*RACE_KEY, "team_name").agg(F.sort_array(F.collect_list(F.struct(
+        F.col(DRIVER).alias("driver"), slot.alias("grid"), F.col("finish_position").alias("finish"), F.coalesce("points_scored", F.lit(0.0)).alias("points")))).alias("crew"))
+    # a team enters two or three cars in a race
+    pairs = F.flatten(F.transform("crew", lambda a: F.transform(F.filter("crew", lambda b: b.driver > a.driver), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    duels = crews.select("series_id", "year", "team_name", F.explode(pairs).alias("pair")).select("series_id", "year", "team_name", "pair.a", "pair.b")
+    ahead = lambda what: [F.count_if(F.col(f"a.{what}") < F.col(f"b.{what}")).alias(f"{what}_a"), F.count_if(F.col(f"b.{what}") < F.col(f"a.{what}")).alias(f"{what}_b")]
+    return duels.groupBy("series_id", "year", "team_name", F.col("a.driver").alias("driver_a"), F.col("b.driver").alias("driver_b")).agg(
+        F.count("*").alias("races"), *ahead("grid"), *ahead("finish"), F.sum("a.points").alias("points_a"), F.sum("b.points").alias("points_b"))
+
+
+#: Points of the first ten places.
+POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
+
+
+def title_chances(points: np.ndarray, ratings: np.ndarray, races: int, seed: int, seasons: int = 20_000) -> np.ndarray:
+    """Share of drawn seasons that each driver wins; drivers level on points share one.
+
+    Adding Gumbel noise to the ratings and sorting draws a race's places one after the other with
+    chances in proportion to the exponentials of the ratings.
+    """
+    draw, wins = np.random.default_rng(seed), np.zeros(len(points))
+    paid = min(len(POINTS), len(points))
+    for start in range(0, seasons, 1000):
+        some = min(1000, seasons - start)
+        total = np.tile(points.astype(float), (some, 1))
+        for _ in range(races):
+            order = np.argsort(-(ratings + draw.gumbel(size=total.shape)), axis=1)[:, :paid]
+            np.put_along_axis(total, order, np.take_along_axis(total, order, 1) + POINTS[:paid], 1)
+        best = total >= total.max(1, keepdims=True) - 1e-9
+        wins += (best / best.sum(1, keepdims=True)).sum(0)
+    return wins / seasons
+
+
+def title_odds(entries: DataFrame, events: DataFrame, year: int, as_of: dt.datetime) -> DataFrame:
+    """Chance of every driver to win the championship, as seen at ``as_of`` in season ``year``.
+
+    The field is who has raced that season; its points so far, the races left and the
+    :func:`driver_ratings` of that time decide the seasons that are drawn (see
+    :func:`title_chances`; the chance is exact to about 0.01).
+    """
+    now = F.lit(as_of)
+    field = entries.filter((F.col("year") == year) & (F.col("race_date") < now)).groupBy("series_id", DRIVER).agg(
+        F.sum(F.coalesce("points_scored", F.lit(0.0))).alias("season_points"))
+    left = completed_races(events).filter((F.col("year") == year) & (F.col("session_date") >= now)).groupBy("series_id").agg(F.count("*").alias("races_left"))
+    field = field.join(driver_ratings(entries, as_of).select("series_id", DRIVER, "rating"), ["series_id", DRIVER]).join(left, "series_id", "left")
+    field = field.na.fill(0, ["races_left"])
+
+    def chances(table: pa.Table) -> pa.Table:
+        table = table.sort_by(DRIVER)
+        numbers = {c: table.column(c).to_numpy() for c in ("season_points", "rating", "races_left", "series_id")}
+        chance = title_chances(numbers["season_points"], numbers["rating"], int(numbers["races_left"][0]), int(numbers["series_id"][0]) % 2**32)
+        return table.select(["series_id", DRIVER, "season_points", "races_left"]).append_column("title_probability", pa.array(chance))
+
+    return field.groupBy("series_id").applyInArrow(chances, f"series_id bigint, {DRIVER} string, season_points double, races_left bigint, title_probability double")

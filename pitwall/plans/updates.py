@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.collect import assemble_entries
-from pitwall.operators.maintain import build_races, replace_stored_races
+from pitwall.operators.maintain import build_races, missing_cars, replace_stored_races
 from pitwall.operators.reports import race_podium
-from pitwall.session import materialize
+from pitwall.session import materialize, scratch_path
 from pitwall.sources.files import read_entries
 from pitwall.sources.schemas import ENTRY_KEY, RACE_KEY
 from pitwall.sources.tables import read_feeds
@@ -60,3 +60,19 @@ def stale_races(spark: SparkSession, root: str, last_build: datetime = datetime(
         F.count_if(F.col("old").isNull()).alias("added"), F.count_if(F.col("new").isNull()).alias("removed"),
         F.count_if(kept & ~same).alias("corrected"), F.count_if(kept & late).alias("late_laps"))
     return counts.filter("added + removed + corrected + late_laps > 0")
+
+
+def missing_entries(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cars without a row in the entries table and why (see
+    :func:`pitwall.operators.maintain.missing_cars`). Their raw rows are written with the reason to
+    ``out/results`` and ``out/laps`` (default: a fresh folder under the checkpoint directory), and the
+    number of cars per reason is logged."""
+    feeds = read_feeds(spark, root)
+    entries = assemble_entries(feeds.events, feeds.results, feeds.laps, feeds.weather)
+    missing = materialize(missing_cars(entries, feeds), "missing-entries")
+    out = out or scratch_path(spark, "quarantine")
+    for name, raw in (("results", feeds.results), ("laps", feeds.laps)):
+        raw.join(missing.select("event_id", "driver_number", "reason"), ["event_id", "driver_number"]).write.mode("overwrite").parquet(f"{out}/{name}")
+    for row in missing.groupBy("reason").count().orderBy("reason").collect():  # at most five reasons
+        LOG.info("%s: %d cars without entries", row["reason"], row["count"])
+    return missing

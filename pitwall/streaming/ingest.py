@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitwall.operators.collect import assemble_entries
 from pitwall.operators.features import fill_means, unfilled_features
@@ -38,13 +39,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def manifest_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Manifests landing under ``path`` as a Parquet file stream.
+def landed_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rows landing under ``path`` as a Parquet file stream.
 
     A landing folder is watched as a whole; a single landed file is watched
     through its folder, restricted to that file name.
     """
-    reader = spark.readStream.schema(RACE_MANIFESTS.schema)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     fs, hpath = _fs_path(spark, path)
@@ -119,8 +120,8 @@ def start_ingest(spark: SparkSession, root: str, entries_path: str, checkpoint:
     a Parquet file stream; with ``available_now`` the stream drains what has
     landed and stops.
     """
-    manifests = manifest_stream(spark, manifests_path or table_path(root, RACE_MANIFESTS.name),
-                                max_files_per_trigger)
+    manifests = landed_stream(spark, manifests_path or table_path(root, RACE_MANIFESTS.name),
+                              RACE_MANIFESTS.schema, max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         landed = batch.select("event_id").filter(F.col("event_id").isNotNull()).distinct()

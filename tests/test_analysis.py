@@ -193,3 +193,15 @@ def test_dates_in_several_layouts(spark, caplog):
     assert {r.date_text: r.race_date for r in rows} == texts
     assert all(r.unreadable == (r.date_text is not None and r.race_date is None) for r in rows)
     assert {r.race_day for r in rows} == {"2024-02-29", None} and "6 unreadable" in caplog.text
+
+
+def test_title_chances_equal_exact_ones():
+    even = strength.title_chances(np.array([10.0, 10.0, 0.0]), np.array([0.7, 0.0, 3.0]), 0, 1)
+    assert even.tolist() == [0.5, 0.5, 0.0]
+    # one race left: A wins the title by finishing ahead of B, 7 points behind, only in first place
+    ratings = np.array([0.5, 0.0, 0.2])
+    share = np.exp(ratings) / np.exp(ratings).sum()
+    ahead = share[0] * (share[2] / (share[1] + share[2]))  # A first and B third: 25 to 15 points
+    level = share[0] * (share[1] / (share[1] + share[2]))  # A first and B second: 7 points, level
+    got = strength.title_chances(np.array([0.0, 7.0, -100.0]), ratings, 1, 2)
+    assert got[0] == pytest.approx(ahead + level / 2, abs=0.015) and got.sum() == pytest.approx(1)

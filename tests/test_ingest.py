@@ -7,15 +7,17 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
-from support import assert_same_rows
+from support import assert_same_rows, duckdb_frame
 
 from pitwall.operators.features import add_features
 from pitwall.operators.maintain import replace_stored_races
 from pitwall.plans.collection import build_entries
-from pitwall.plans.updates import update_race
+from pitwall.plans.sql import statement
+from pitwall.plans.updates import missing_entries, update_race
 from pitwall.session import materialize
 from pitwall.sources.files import read_entries, write_entries, write_table
 from pitwall.streaming.ingest import read_features, start_ingest
+from pitwall.streaming.order import race_order, start_order
 
 TABLES = ("race_events", "weather_samples", "laps")
 
@@ -114,3 +116,27 @@ def test_appending_twice_gives_every_row_twice(spark):
     write_table(rows, "appended_entries")
     assert spark.table("appended_entries").count() == 2
     spark.sql("DROP TABLE appended_entries")
+
+
+def test_running_order_with_late_and_repeated_laps(spark, tiny, tmp_path):
+    root, progress, checkpoint = (str(tmp_path / n) for n in ("feeds", "order", "checkpoint"))
+    events = spark.read.parquet(f"{tiny}/race_events.parquet")
+    laps = spark.read.parquet(f"{tiny}/laps.parquet")
+    land = lambda rows: rows.coalesce(1).write.mode("append").parquet(f"{root}/laps.parquet")
+    follow = lambda: start_order(spark, root, progress, checkpoint, max_files_per_trigger=1).awaitTermination()
+    land(laps.filter("lap_number BETWEEN 10 AND 30"))
+    follow()
+    early = race_order(spark, events, progress)
+    assert early.agg({"last_lap": "max"}).first()[0] == 30
+    land(laps.filter("lap_number > 20"))
+    land(laps.filter("lap_number < 15"))  # late, and some of them again
+    follow()
+    assert_same_rows(race_order(spark, events, progress).toPandas(), duckdb_frame(tiny, statement("live_race_order")))
+
+
+def test_rows_of_missing_cars_are_set_apart(spark, tiny, tmp_path, caplog):
+    with caplog.at_level("INFO"):
+        missing = missing_entries(spark, tiny, str(tmp_path / "apart")).toPandas()
+    assert f"{missing.reason.iloc[0]}: " in caplog.text
+    laps = spark.read.parquet(str(tmp_path / "apart" / "laps")).filter("lap_time_ms IS NOT NULL")
+    assert laps.select("event_id", "driver", "driver_number", "lap_number").distinct().count() == missing.timed_laps.sum()

@@ -7,11 +7,11 @@ from __future__ import annotations
 import pytest
 from support import assert_same_rows, duckdb_frame
 
-from pitwall.plans import analysis, collection, features, modeling, reports, storage
+from pitwall.plans import analysis, collection, features, modeling, reports, storage, updates
 from pitwall.plans.sql import available, statement
-from pitwall.streaming import ingest
+from pitwall.streaming import ingest, order
 
-PLAN_MODULES = (analysis, collection, features, reports, storage, modeling, ingest)
+PLAN_MODULES = (analysis, collection, features, reports, storage, modeling, updates, ingest, order)
 
 
 def plan_function(name: str):
