@@ -12,6 +12,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -21,23 +22,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .samples import free_name
+
 #: Pages whose text the training layouts are made of, and layouts made.
-SAMPLE, LAYOUTS = 200, 1800
-PATH, WORDS, HIDDEN = 256, 16, 16
+SAMPLE, LAYOUTS = 200, 3000
+NAMES, WORDS, HIDDEN = 256, 16, 16
+#: Inputs for tags, for class names, and for the last of either.
+PATH = 3 * NAMES
+#: Other inputs: length, links, end of a sentence, both shares, whether its container is the fullest, and a constant.
+EXTRA = 7
 PASSES = 12
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<([!?/]?)([a-zA-Z][^\s/>]*)?((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-_NAMES = re.compile(r"(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
+_OPEN = re.compile(r"<(?=[a-zA-Z/!?])")
+_NAME = re.compile(r"/?([a-zA-Z][^\s/>]*+)")
+#: What follows the name of a tag, up to its end. A quote opens a value only after an equals sign.
+_REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|))*+>")
+_NAMES = re.compile(r"(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)|'([^']*+)|([^\s\"'>]++))", re.I)
 _PART = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 #: Elements whose content is no text.
-SILENT = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object"}
+SILENT = {"script", "style", "template", "noscript", "textarea", "title", "svg", "iframe", "object", "select", "math", "canvas", "video", "audio"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements inside a block; all others begin and end one.
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
-          "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-#: Elements that end an open one of the same name.
-REPEATED = {"p", "li", "td", "th", "tr", "dt", "dd", "option"}
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "button", "cite", "code", "data", "del", "dfn", "em", "embed", "font", "i", "img", "input", "ins",
+          "kbd", "label", "link", "mark", "meta", "meter", "output", "picture", "progress", "q", "rb", "rp", "rt", "ruby", "s", "samp", "small",
+          "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements that make up a text.
+PIECES = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tr", "td", "th", "blockquote", "pre"}
+#: Elements that an opening tag ends when one of them is the innermost.
+ENDED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 
 @dataclass
@@ -45,12 +58,13 @@ class Block:
     path: tuple[str, ...]  # tags and class names above the text and of its element
     text: str
     linked: float  # share of the text inside links
+    shares: tuple[float, float] = (0.0, 0.0)  # text in its container, of that in the page and of that in the fullest container
 
 
 @lru_cache(100_000)
 def bucket(name: str) -> int:
-    """Place of a tag or class name among the labeller's inputs."""
-    return zlib.crc32(name.encode()) % PATH
+    """Place of a tag or class name among the labeller's inputs; made-up class names never share one with a tag."""
+    return zlib.crc32(name.encode()) % NAMES + NAMES * name.startswith(".")
 
 
 def below(above: tuple[str, ...], own: list[str]) -> tuple[str, ...]:
@@ -60,10 +74,31 @@ def below(above: tuple[str, ...], own: list[str]) -> tuple[str, ...]:
     return *names.values(), own[-1]
 
 
+class Element:
+    """An open element, and the characters of text inside it."""
+
+    __slots__ = ("name", "path", "above", "size")
+
+    def __init__(self, name: str, path: tuple[str, ...], above: Element | None):
+        self.name, self.path, self.above, self.size = name, path, above, 0
+
+    def container(self) -> Element:
+        """The innermost element that is more than a piece of text, a list or a table."""
+        at = self
+        while at.name in PIECES:
+            at = at.above
+        return at
+
+
 def page_blocks(page: str) -> list[Block]:
-    """Text blocks of a page in order: references decoded, white space turned into single spaces."""
-    out: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    """Text blocks of a page in order: references decoded, white space turned into single spaces.
+
+    Every character is looked at a fixed number of times. A tag or comment that never ends takes the
+    rest of the page with it, as in a browser.
+    """
+    found: list[tuple[str, float, Element]] = []
+    root = Element("", (), None)
+    stack, opened = [root], Counter()
     text: list[str] = []
     links = in_links = 0
 
@@ -71,47 +106,67 @@ def page_blocks(page: str) -> list[Block]:
         nonlocal in_links
         whole = _SPACE.sub(" ", html.unescape("".join(text))).strip()
         if whole:
-            out.append(Block(stack[-1][1] if stack else (), whole, min(1.0, in_links / len(whole))))
+            found.append((whole, min(1.0, in_links / len(whole)), stack[-1]))
+            stack[-1].size += len(whole)
         text.clear()
         in_links = 0
 
-    at = 0
-    while found := _TAG.search(page, at):
-        if found.start() > at:
-            text.append(page[at:found.start()])
-            in_links += (found.start() - at) * (links > 0)
-        at = found.end()
-        kind, name, rest = found[1], (found[2] or "").lower(), found[3] or ""
-        if not name or kind in ("!", "?"):
-            if found[0][:2] not in ("<!", "<?", "</"):
-                text.append(found[0])  # a lone angle bracket
+    def close() -> None:
+        done = stack.pop()
+        opened[done.name] -= 1
+        stack[-1].size += done.size
+
+    at, end = 0, len(page)
+    while at < end:
+        start = _OPEN.search(page, at)
+        upto = start.start() if start else end
+        if upto > at:
+            text.append(page[at:upto])
+            in_links += (upto - at) * (links > 0)
+        if not start:
+            break
+        named = _NAME.match(page, upto + 1)
+        if not named:  # a comment, a declaration, or an end without a name
+            comment = page.startswith("<!--", upto)
+            last = page.find("-->" if comment else ">", upto + (2 if comment else 1))
+            at = end if last < 0 else last + (3 if comment else 1)
             continue
+        name, closing = named[1].lower(), page[upto + 1] == "/"
+        rest = _REST.match(page, named.end())
+        if not rest:
+            break
+        at = rest.end()
         if name == "a":
-            links = 0 if kind else 1
-        if name in INLINE:
+            links = 0 if closing else 1
+        if name in SILENT and not closing:
+            last = re.compile(rf"</{re.escape(name)}(?![^\s/>])", re.I).search(page, at)
+            last = page.find(">", last.end()) if last else -1
+            at = end if last < 0 else last + 1
+            continue
+        if name in INLINE or name in SILENT:
             continue
         if name == "br":
             text.append(" ")
             continue
         end_block()
-        links = 0 if name != "a" else links
-        if kind:
-            for i in range(len(stack) - 1, max(-1, len(stack) - 200), -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-        elif name in SILENT:
-            close = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = close.end() if close else len(page)
+        links = 0
+        if closing:
+            while opened[name] and stack[-1].name != name:
+                close()
+            if opened[name]:
+                close()
         elif name not in VOID:
-            if name in REPEATED and stack and stack[-1][0] == name:
-                stack.pop()
-            above = stack[-1][1] if stack else ()
-            names = [p for m in _NAMES.findall(rest) for p in _PART.findall(m.lower())] if rest else []
-            stack.append((name, below(above, [name, *("." + n for n in names)])))
-    text.append(page[at:])
+            while stack[-1].name in ENDED_BY.get(name, ()):
+                close()
+            names = [p for m in _NAMES.findall(rest[0]) for p in _PART.findall("".join(m).lower())] if len(rest[0]) > 1 else []
+            stack.append(Element(name, below(stack[-1].path, [name, *("." + n for n in names)]), stack[-1]))
+            opened[name] += 1
     end_block()
-    return out
+    while len(stack) > 1:
+        close()
+    containers = [e.container() for _, _, e in found]
+    fullest = max((c.size for c in containers), default=0)
+    return [Block(e.path, whole, linked, (c.size / root.size, c.size / fullest)) for (whole, linked, e), c in zip(found, containers)]
 
 
 class Features:
@@ -127,18 +182,18 @@ class Features:
                 self.paths.clear()
             own = np.zeros(PATH, np.float32)
             own[[bucket(p) for p in path]] = 1
-            own[zlib.crc32(("last " + (path[-1] if path else "")).encode()) % PATH] += 1
+            own[2 * NAMES + (bucket(path[-1]) % NAMES if path else 0)] = 1
             self.paths[path] = own
         return self.paths[path]
 
     def of(self, blocks: list[Block]) -> np.ndarray:
-        out = np.zeros((len(blocks), PATH + WORDS + 4), np.float32)
+        out = np.zeros((len(blocks), PATH + WORDS + EXTRA), np.float32)
         for i, b in enumerate(blocks):
             data = b.text.lower().encode("utf-8", "replace").split()
             at = np.fromiter(map(zlib.crc32, data), np.int64, len(data)) % 4096
             out[i, :PATH] = self.path(b.path)
-            out[i, PATH:-4] = self.words[at].mean(0) / 4 if len(at) else 0
-            out[i, -4:] = np.log1p(len(data)) / 5, b.linked, b.text[-1] in ".!?", 1
+            out[i, PATH:-EXTRA] = self.words[at].mean(0) / 4 if len(at) else 0
+            out[i, -EXTRA:] = np.log1p(len(data)) / 5, b.linked, b.text[-1] in ".!?", *b.shares, b.shares[1] > 0.999, 1
         return out
 
 
@@ -149,7 +204,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class Labeller:
     """Bidirectional LSTM with one output for each block."""
 
-    def __init__(self, inputs: int = PATH + WORDS + 4):
+    def __init__(self, inputs: int = PATH + WORDS + EXTRA):
         r = np.random.default_rng(2)
         self.p = {}
         for d in "fb":
@@ -210,13 +265,14 @@ class Labeller:
                   for i in range(0, len(pages), 40)]
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         order, step = np.random.default_rng(3), 0
-        for _ in range(PASSES):
+        for turn in range(PASSES):
+            rate = 0.02 * (1 - 0.9 * turn / PASSES)
             for g in order.permutation(len(groups)):
                 step += 1
                 for k, d in self.gradient(*groups[g]).items():
                     mean[k] = 0.9 * mean[k] + 0.1 * d
                     square[k] = 0.99 * square[k] + 0.01 * d * d
-                    self.p[k] -= 0.02 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
+                    self.p[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)
 
 
 def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -238,55 +294,93 @@ OTHER_PLACES = ("nav", "header", "footer", "aside", "form", "div.menu", "ul.nav"
                 "div.subscribe", "div.popup", "div.breadcrumb", "div.widget", "div.copyright", "form.search", "div.login", "dialog")
 
 
-def layout(texts: list[str], r: random.Random) -> tuple[list[Block], list[int]]:
-    """A page layout made of given texts, with 1 for each block of the article."""
-    blocks: list[Block] = []
+#: Share of layouts whose class names say nothing, and of these, of elements whose tags say nothing either.
+UNNAMED, PLAIN = 0.5, 0.5
+TELLING_TAGS = {"nav", "header", "footer", "aside", "form", "dialog", "article", "main"}
+
+
+def layout(texts: list[str], r: random.Random) -> tuple[str, list[int]]:
+    """A page made of given texts, with 1 for each block that belongs to its article.
+
+    In many layouts class names are made up anew for the page, so that the labeller also has to go
+    by where a block stands, how long and linked it is, and how much of the page is around it.
+    """
+    page: list[str] = []
     labels: list[int] = []
+    invented = {} if r.random() < UNNAMED else None
 
-    def place(spec: str, above: tuple[str, ...]) -> tuple[str, ...]:
+    def opened(spec: str) -> list[str]:
+        """Opening tags of nested elements; returns their names."""
+        names = []
         for element in spec.split():
-            tag, _, names = element.partition(".")
-            above = (*above, tag, *("." + n for n in names.split("-") if n))
-        return above
-
-    def other(above: tuple[str, ...]) -> None:
-        path = place(r.choice(OTHER_PLACES), above)
+            tag, _, own = element.partition(".")
+            if invented is not None:
+                if tag in TELLING_TAGS and r.random() < PLAIN:
+                    tag, own = "div", own or tag
+                own = own and invented.setdefault(own, "".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(r.randint(2, 9))))
+            page.append(f'<{tag} class="{own}">' if own else f"<{tag}>")
+            names.append(tag)
+        return names
+
+    def closed(names: list[str]) -> None:
+        page.extend(f"</{n}>" for n in reversed(names))
+
+    def block(spec: str, text: str, label: int, linked: bool = False) -> None:
+        names = opened(spec)
+        text = html.escape(text)
+        page.append(f"<a href='/'>{text}</a>" if linked else text)
+        if not names:
+            page.append("<hr>")
+        closed(names)
+        labels.append(label)
+
+    def other() -> None:
+        names = opened(r.choice(OTHER_PLACES[:5] if r.random() < 0.3 else OTHER_PLACES))
         as_links = r.random() < 0.5
         for _ in range(r.randint(1, 7)):
             words = r.choice(texts).split()
-            inner = r.choice([("ul", "li"), ("li",), (), ("p",), ("div",)]) if as_links else r.choice([(), ("p",), ("p",), ("h1",), ("h3",), ("div",)])
-            blocks.append(Block(path + inner, " ".join(words[:r.randint(1, 4)] if as_links else words), float(as_links)))
-            labels.append(0)
+            inner = r.choice(["ul li", "li", "", "p", "div"] if as_links else ["", "p", "p", "h1", "h3", "div", "div p"])
+            block(inner, " ".join(words[:r.randint(1, 4) if as_links else r.choice([6, 15, 40])]), 0, as_links)
+        closed(names)
 
     if r.random() < 0.05:  # text without a layout
-        above = r.choice([(), (), ("p",), ("html", "body"), ("html", "body", "p")])
-        blocks = [Block(above, r.choice(texts), 0.0) for _ in range(r.randint(1, 4) if above else 1)]
-        return blocks, [1] * len(blocks)
-    outside = r.choice([("html", "body"), ("html", "body"), ("html", "body", "div"), ("html", "body", "div", ".page")])
+        spec = r.choice(["", "p", "html body", "html body p"])
+        for _ in range(r.randint(1, 4)):
+            block(spec if spec in ("", "p") else "p", r.choice(texts), 1)
+        return "".join(page), labels
+    outside = opened(r.choice(["html body", "html body", "html body div", "html body div.page"]))
     for _ in range(r.randint(0, 4)):
-        other(outside)
-    inside = place(r.choice(ARTICLE_PLACES), outside)
+        other()
+    inside = opened(r.choice(ARTICLE_PLACES))
     for k in range(r.randint(1, 14)):
         if k and r.random() < 0.06:
-            other(inside)
+            other()
         tag = r.choice(("h1", "h1", "h2", "p")) if not k else r.choice(("p",) * 12 + ("h2", "h3", "blockquote", "pre", "li", "td"))
-        above = {"li": ("ul",), "td": ("table", "tr")}.get(tag, ())
-        words = r.choice(texts).split()
-        blocks.append(Block((*inside, *above, tag), " ".join(words[:12] if tag[0] == "h" else words), 0.0))
-        labels.append(1)
-    for _ in range(r.randint(0, 4)):
-        other(r.choice([outside, outside, inside]))
-    return blocks, labels
+        words = max(r.choices(texts, k=r.choice((1, 3, 5))), key=len).split()  # menus and the like also gave texts
+        block({"li": "ul li", "td": "table tr td"}.get(tag, tag), " ".join(words[:12] if tag[0] == "h" else words), 1)
+    late = r.randint(0, 4)
+    for _ in range(within := r.randint(0, late)):
+        if r.random() < 0.3:
+            other()
+    closed(inside)
+    for _ in range(late - within):
+        other()
+    closed(outside)
+    return "".join(page), labels
 
 
 def fit_labeller(pages: DataFrame, key: str = "page_id", page: str = "html") -> Labeller:
     """A labeller fitted on layouts made of the text of at most ``SAMPLE`` pages."""
     drawn = pages.select(F.xxhash64(key, page).alias("draw"), F.col(page).alias("page")).where("page IS NOT NULL")
-    texts = [b.text for r in drawn.orderBy("draw").limit(SAMPLE).toLocalIterator() for b in page_blocks(r.page)]
+    return fit_on([b.text for r in drawn.orderBy("draw").limit(SAMPLE).toLocalIterator() for b in page_blocks(r.page)])
+
+
+def fit_on(texts: list[str]) -> Labeller:
+    """A labeller fitted on layouts made of ``texts``."""
     r, features, made = random.Random(4), Features(), []
     for _ in range(LAYOUTS):
-        blocks, labels = layout(texts or ["text"], r)
-        made.append((features.of(blocks), np.array(labels, float)))
+        page, labels = layout(texts or ["text"], r)
+        made.append((features.of(page_blocks(page)), np.array(labels, float)))
     model = Labeller()
     model.fit(made)
     return model
@@ -327,7 +421,7 @@ def extract_text(pages: DataFrame, model: Labeller, page: str = "html") -> DataF
                     [*batch.columns[:-1], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                     [*batch.schema.names[:-1], "text", "n_chars"])
 
-    source = pages.select(*[pages[c] for c in kept.columns], pages[page].alias("_page"))
+    source = pages.select(*[pages[c] for c in kept.columns], pages[page].alias(free_name(kept, "_page")))
     return source.mapInArrow(run, kept.schema.add("text", "string").add("n_chars", "long"))
 
 

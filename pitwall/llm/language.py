@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .samples import fold, sample_per_class
+from .samples import fold, free_name, sample_per_class
 
 #: Answer for texts without a letter.
 UNDETERMINED = "und"
@@ -28,10 +28,8 @@ LEVEL = 6
 #: Bytes of a text that are encoded at a time. Each block starts from the dictionary alone, since
 #: further into a text its own earlier words help more, and all languages' encodings grow alike.
 BLOCK_BYTES = 32_768
-#: A text is rejected when its second-best encoding is larger by less than this share...
+#: A text is rejected when its second-best encoding is larger by less than this share.
 NARROW = 0.004
-#: ...unless its best encoding is shorter than this, which is too little to tell languages apart.
-SHORT = 120
 
 _ASCII_LETTERS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -81,7 +79,7 @@ def judge(text: str | None, by: dict[str, zstandard.ZstdCompressor]) -> tuple[st
     best = min(sizes, key=sizes.__getitem__)
     others = sorted(sizes.values())
     score = 1 / sum(2.0 ** (others[0] - s) for s in others)
-    narrow = len(others) > 1 and others[0] >= SHORT and others[1] - others[0] < NARROW * others[0]
+    narrow = len(others) > 1 and others[1] - others[0] < NARROW * others[0]
     return best, score, narrow
 
 
@@ -93,7 +91,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text"
     """
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
     kept = docs.drop("lang_pred", "lang_score", "lang_rejected")
-    source = kept.withColumn("_text", F.col(text))
+    source = kept.withColumn(free_name(kept, "_text"), docs[text])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by = encoders(shared.value)

@@ -27,3 +27,11 @@ def sample_per_class(rows: DataFrame, label: str, by: list[str], size: int) -> D
     rank = F.row_number().over(Window.partitionBy(label).orderBy("_draw"))
     chosen = thinned.withColumn("_rank", rank).where(F.col("_rank") <= size).drop("_rank")
     return drawn.join(F.broadcast(chosen), [label, "_draw"]).dropDuplicates([label, "_draw"]).select(*rows.columns)
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

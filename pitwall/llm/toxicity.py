@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from .samples import fold, sample_per_class
+from .samples import fold, free_name, sample_per_class
 
 #: Labelled documents of each class that a model is fitted on.
 SAMPLE = 3000
@@ -152,7 +152,7 @@ def score_toxicity(docs: DataFrame, weights: dict[str, float], text: str = "text
                 [*batch.columns[:-1], pa.array(scores, pa.float64()), pa.array(found, pa.list_(pa.string()))],
                 [*batch.schema.names[:-1], "toxicity", "toxic_sentences"])
 
-    return kept.withColumn("_text", F.col(text)).mapInArrow(
+    return kept.withColumn(free_name(kept, "_text"), docs[text]).mapInArrow(
         run, kept.schema.add("toxicity", "double").add("toxic_sentences", ArrayType(StringType())))
 
 

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -217,6 +218,8 @@ def test_documents_without_an_id_of_their_own_are_judged_apart(spark, tmp_path):
     leaking = [(None, f"{prose(20)} {item}"), (1, f"{item} {prose(20)}")]
     left = corpus_pipeline.without_benchmarks(spark, frame(clean + leaking), str(tmp_path)).collect()
     assert Counter(map(tuple, left)) == Counter(clean)
+    own = frame(clean + leaking).selectExpr("*", "5 AS row_key")
+    assert {r.row_key for r in corpus_pipeline.without_benchmarks(spark, own, str(tmp_path)).collect()} == {5}
     near = [(k, f"{same} {w}") for k, w in ((None, "x"), (None, "y"), (None, "z"))]
     left = {tuple(r) for r in corpus_pipeline.one_of_each_group(spark, frame(clean + near), str(tmp_path)).collect()}
     assert len(left) == 4 and set(clean) < left
@@ -243,6 +246,51 @@ def test_every_name_above_a_block_is_kept():
     assert {".sidebar", ".comments"} <= set(path) and path[-1] == ".comments" and len(path) < 20
 
 
+@pytest.mark.parametrize("page, blocks", [
+    ("<p>if a < b</p>", ["if a < b"]), ("2 <3 and <b>bold</b>", ["2 <3 and bold"]), ("<p it's>Hello there</p><p>we don't mind</p>", ["Hello there", "we don't mind"]),
+    ("<p>some<wbr>thing <img src='>'> <button>b</button> <svg><g>x</g></svg>here<p>next", ["something b here", "next"]),
+    ("a<!-- > b -->c<script>'</p>'</script>d</ >e</p", ["acde"]), ("<ruby>字<rt>ji</rt></ruby>", ["字ji"]), ("", []), ("<", ["<"])])
+def test_blocks_of_ordinary_markup(page, blocks):
+    assert [b.text for b in extraction.page_blocks(page)] == blocks
+
+
+def test_unclosed_lists_end_with_their_sidebar():
+    page = "<div class=sidebar><dl>" + "<dt>a<dd>b" * 300 + "</dl></div><article><p>text" + "<table><tr><td>c<tr><td>d</table>"
+    blocks = extraction.page_blocks(page)
+    assert all(("article" in b.path) != (".sidebar" in b.path) for b in blocks) and len({b.path for b in blocks[:600]}) == 2
+
+
+def test_broken_pages_take_linear_time():
+    start = time.process_time()
+    for piece in ("<a ", "<p x='", "</p>", "<div>", "<svg></sv", "<!--", "<!x"):
+        extraction.page_blocks(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 10
+
+
+def test_article_is_found_without_telling_names(spark):
+    def page(k):
+        return (f"<body><div class='css-1a'><ul><li><a>{prose(1)}</a><li><a>{prose(2)}</a></ul></div><div class=gdpr><p>{prose(12)}.</p></div>"
+                f"<div class='x{k}'><h1>{prose(5)}</h1>" + "".join(f"<p>{prose(60)}.</p>" for _ in range(4)) + "</div>"
+                f"<div class=reactions><p>{prose(6)}.</p><p>{prose(9)}.</p></div></body>")
+
+    frame = spark.createDataFrame([(k, page(k)) for k in range(20)], "page_id int, html string")
+    texts = [r.text for r in extraction.extract_text(frame, extraction.fit_labeller(frame)).collect()]
+    assert sum(t.count("\n\n") == 4 and len(t.split()) == 245 for t in texts) >= 15
+    none = frame.limit(0)
+    assert extraction.extract_text(none, extraction.fit_labeller(none)).count() == 0
+
+
+def test_texts_are_read_whatever_other_columns_are_called(spark):
+    frame = spark.createDataFrame([(1, "good words", 5, "x")], "doc_id int, text string, _text int, node string")
+    assert language.identify(frame, {"aa": b"good words", "bb": b"other terms"}).first()["_text"] == 5
+    assert toxicity.score_toxicity(frame, {}).first()["_text"] == 5
+
+
+def test_short_texts_are_rejected_as_long_ones_are():
+    by = language.encoders({"aa": b"plenty of common words", "bb": b"viele andere worte hier"})
+    assert language.judge("zq", by)[2] and not language.judge("plenty of common words", by)[2]
+
+
 def test_pipeline_keeps_clean_documents(spark, tiny):
     got = corpus_pipeline.run(spark, tiny)
     kept = got.count()
