@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm import bpe, decontaminate, jaccard, language, passages
+from pitwall.llm.samples import free_name
 from pitwall.session import materialize
 
 
@@ -20,19 +21,20 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return named.select(*docs.columns)
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, a hash of id and text that tells documents apart whose id is NULL or repeated."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with one more column, and its name: a hash of id and text that tells documents apart whose id is NULL or repeated."""
+    name = free_name(docs, "row_key")
+    return docs.withColumn(name, F.xxhash64("doc_id", "text")), name
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates, NULL being the largest."""
-    keyed = with_row_key(docs)
-    groups = jaccard.near_duplicate_groups(keyed, key="row_key").select("row_key", "component_id").distinct()
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
-    members = keyed.select("row_key", place.alias("place")).distinct().join(groups, "row_key")
-    kept = members.groupBy("component_id").agg(F.min("place").alias("least")).select("least.row_key")
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    groups = jaccard.near_duplicate_groups(keyed, key=key).select(key, "component_id").distinct()
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", key)
+    members = keyed.select(key, place.alias("place")).distinct().join(groups, key)
+    kept = members.groupBy("component_id").agg(F.min("place").alias("least")).select(f"least.{key}")
+    return keyed.join(kept, key, "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -44,9 +46,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = with_row_key(docs)
-    leaks = decontaminate.find_items(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key="row_key")
-    return keyed.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(*docs.columns)
+    keyed, key = with_row_key(docs)
+    leaks = decontaminate.find_items(keyed, spark.read.parquet(f"{root}/benchmark.parquet"), key=key)
+    return keyed.join(leaks.select(key).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
