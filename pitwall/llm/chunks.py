@@ -4,10 +4,15 @@ Documents are dealt into chunks of bounded size. A chunk sends what it holds (ha
 words, shingles or windows, each once) in packed blocks, one for each range of hash values;
 the task of a range sees every chunk that holds a value and answers those chunks. A value
 that every document has is thus sent once per chunk, so common values make no task large.
+Where there are very many chunks, blocks travel through relays (see :class:`Routes`).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,15 +23,22 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 12_000_000
 
 
-def deal(docs: DataFrame, key: str = "doc_id", text: str = "text", chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` with a leading ``_chunk`` column, and the number of chunks, which follows the volume of text.
+#: Chunks up to which each sends one row to every range. With 12 MB a chunk and more of them, such rows get
+#: shorter than a few kilobytes, and relays are cheaper.
+FANOUT = 4096
+#: Columns of every table that travels between chunks and ranges.
+BLOCK = "stop int, senders binary, hashes binary"
+
+
+def deal(docs: DataFrame, key: str = "doc_id", text: str = "text") -> tuple[DataFrame, Routes]:
+    """``docs`` with a leading ``_chunk`` column, and the routes between chunks, whose number follows the volume of text.
 
     The chunk depends on key and text only, so a recomputed row lands in the same one.
     """
     volume = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    chunks = max(1, -(-volume // chunk_bytes))
-    place = F.pmod(F.xxhash64(F.col(key), F.octet_length(text), F.substring(text, 1, 64)), F.lit(chunks))
-    return docs.select(place.cast("int").alias("_chunk"), "*"), int(chunks)
+    routes = Routes.between(-(-volume // CHUNK_BYTES))
+    place = F.pmod(F.xxhash64(F.col(key), F.octet_length(text), F.substring(text, 1, 64)), F.lit(routes.chunks))
+    return docs.select(place.cast("int").alias("_chunk"), "*"), routes
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -72,29 +84,6 @@ def once_or_twice(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.repeat(hashes[start], 1 + (owners[start] != owners[end]))
 
 
-def shared_hashes(table: pa.Table) -> pa.Table:
-    """Of the blocks of one range, the hashes sent more than once, for each chunk that sent them, with how often."""
-    hashes, chunks = unpack(table, "hashes"), senders(table)
-    _, which, held = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = held[which] > 1
-    return answers(chunks[shared], hashes[shared], counts=held[which[shared]].astype(np.int64))
-
-
-def blocks(chunk: int, ranges: int, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
-    """Sorted ``hashes`` and arrays beside them, cut into one row for each range of hash values.
-
-    Columns: ``range``, ``chunk``, ``hashes`` and the names in ``more`` (packed bytes).
-    """
-    edges = np.array([-(-(i << 64) // ranges) for i in range(1, ranges)], np.uint64)
-    cuts = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
-    full = np.flatnonzero(np.diff(cuts))
-    columns = {"range": pa.array(full, pa.int32()), "chunk": pa.array(np.full(len(full), chunk), pa.int32())}
-    for name, values in {"hashes": hashes, **more}.items():
-        data, size = values.tobytes(), values.itemsize
-        columns[name] = pa.array([data[size * cuts[i]:size * cuts[i + 1]] for i in full], pa.binary())
-    return pa.table(columns)
-
-
 def unpack(table: pa.Table, name: str, dtype: type = np.uint64) -> np.ndarray:
     """All values of a packed column, row after row."""
     return np.frombuffer(b"".join(table.column(name).to_pylist()), dtype)
@@ -102,20 +91,86 @@ def unpack(table: pa.Table, name: str, dtype: type = np.uint64) -> np.ndarray:
 
 def senders(table: pa.Table) -> np.ndarray:
     """For every packed hash of a table of blocks, the chunk that sent it."""
-    sizes = [len(b) // 8 for b in table.column("hashes").to_pylist()]
-    return np.repeat(table.column("chunk").to_numpy(), sizes)
+    return unpack(table, "senders", np.int32)
 
 
-def answers(chunks: np.ndarray, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
-    """One row for each chunk, with the packed values meant for it. Columns as of :func:`blocks`, without ``range``."""
-    order = np.argsort(chunks, kind="stable")
-    names, starts = np.unique(chunks[order], return_index=True)
+def pack(stops: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each distinct stop, with the values meant for it as packed bytes."""
+    order = np.argsort(stops, kind="stable")
+    names, starts = np.unique(stops[order], return_index=True)
     ends = np.append(starts[1:], len(order))
-    columns = {"chunk": pa.array(names, pa.int32())}
-    for name, values in {"hashes": hashes, **more}.items():
+    packed = {"stop": pa.array(names, pa.int32())}
+    for name, values in columns.items():
         own = values[order]
-        columns[name] = pa.array([own[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
-    return pa.table(columns)
+        packed[name] = pa.array([own[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+    return pa.table(packed)
+
+
+@dataclass(frozen=True)
+class Routes:
+    """Ways from chunks to ranges of hash values, and back.
+
+    Up to ``FANOUT`` chunks send one row to each of as many ranges. With more, the rows would grow with the
+    square of the text. Then chunks and ranges form groups of ``side``, the square root of their number, and a
+    relay for each pair of groups takes what these chunks have for these ranges and sorts it by range; answers
+    come back through relays too. Each task then handles about ``side`` rows, and a relay holds no more than a
+    chunk sends. Tables on the way have the columns ``stop`` (where a row goes), ``senders``, ``hashes`` and
+    further packed values.
+    """
+
+    chunks: int
+    side: int = 0
+
+    @classmethod
+    def between(cls, chunks: int) -> Routes:
+        chunks = max(1, int(chunks))
+        return cls(chunks, math.isqrt(chunks - 1) + 1 if chunks > FANOUT else 0)
+
+    def range_of(self, hashes: np.ndarray) -> np.ndarray:
+        ranges = self.side**2 or self.chunks
+        return ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+    def _relay(self, chunks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return chunks // self.side * self.side + self.range_of(hashes) // self.side
+
+    def ask(self, chunk: int, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
+        """What a chunk sends: ``hashes`` and arrays beside them."""
+        own = np.full(len(hashes), chunk, np.int32)
+        return pack(self._relay(own, hashes) if self.side else self.range_of(hashes), senders=own, hashes=hashes, **more)
+
+    def answer(self, chunks: np.ndarray, hashes: np.ndarray, **more: np.ndarray) -> pa.Table:
+        """What a range tells the chunks that asked."""
+        return pack(self._relay(chunks, hashes) if self.side else chunks, senders=chunks, hashes=hashes, **more)
+
+    def _forward(self, rows: DataFrame, next_stop: Callable[[pa.Table], np.ndarray]) -> DataFrame:
+        if not self.side:
+            return rows
+
+        def sort(table: pa.Table) -> pa.Table:
+            stops = next_stop(table)
+            packed = {name: b"".join(table.column(name).to_pylist()) for name in table.column_names if name != "stop"}
+            return pack(stops, **{name: np.frombuffer(data, f"V{len(data) // len(stops)}") for name, data in packed.items()})
+
+        return rows.groupBy("stop").applyInArrow(sort, rows.schema)
+
+    def to_ranges(self, asked: DataFrame) -> DataFrame:
+        """Rows made by :meth:`ask`, with ranges as stops."""
+        return self._forward(asked, lambda table: self.range_of(unpack(table, "hashes")))
+
+    def to_chunks(self, answered: DataFrame) -> DataFrame:
+        """Rows made by :meth:`answer`, with chunks as stops."""
+        return self._forward(answered, senders)
+
+    def shared(self, asked: DataFrame) -> DataFrame:
+        """Hashes that were sent more than once, for each chunk that sent them, with how often (``counts``)."""
+
+        def count(table: pa.Table) -> pa.Table:
+            hashes, chunks = unpack(table, "hashes"), senders(table)
+            _, which, held = np.unique(hashes, return_inverse=True, return_counts=True)
+            several = held[which] > 1
+            return self.answer(chunks[several], hashes[several], counts=held[which[several]].astype(np.int64))
+
+        return self.to_chunks(self.to_ranges(asked).groupBy("stop").applyInArrow(count, f"{BLOCK}, counts binary"))
 
 
 class Lookup:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitwall.session import materialize
 
-from .chunks import answers, blocks, deal, senders, unpack
+from .chunks import BLOCK, deal, senders, unpack
 from .samples import fold, sample_per_class
 
 #: Latent states.
@@ -180,7 +180,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     NULL and empty texts are one end. With no training rows every token is unknown.
     """
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"), F.coalesce(training, F.lit(False)).alias("_train"))
-    dealt, ranges = deal(rows, "_key", "_text")
+    dealt, routes = deal(rows, "_key", "_text")
     volume = rows.where("_train").agg(F.sum(F.octet_length("_text"))).first()[0] or 0
     often = max(3, COMMON * volume // 1_000_000)
 
@@ -188,18 +188,18 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         own = Tokens.read(table.column("_text").to_pylist())
         train = np.repeat(table.column("_train").to_numpy(), own.sizes)
         counts = np.bincount(own.which[train], minlength=len(own.hashes))
-        return blocks(table.column("_chunk")[0].as_py(), ranges, own.hashes, counts=counts.astype(np.int64),
-                      endings=own.endings.astype(np.int16))
+        return routes.ask(table.column("_chunk")[0].as_py(), own.hashes, counts=counts.astype(np.int64),
+                          endings=own.endings.astype(np.int16))
 
     def add(table: pa.Table) -> pa.Table:
-        """Counts of words that several chunks hold go back to those; rows with a negative chunk
+        """Counts of words that several chunks hold go back to those; rows with a negative stop
         hold the sums of one class, and a row without one the common words."""
         hashes, chunks = unpack(table, "hashes"), senders(table)
         counts, endings = unpack(table, "counts", np.int64), unpack(table, "endings", np.int16)
         distinct, first, which, held = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
         sums = np.bincount(which, counts, len(distinct)).astype(np.int64)
         several = held[which] > 1
-        told = answers(chunks[several], hashes[several], counts=sums[which[several]])
+        told = routes.answer(chunks[several], hashes[several], counts=sums[which[several]])
         common = (sums >= often) | (distinct == END)
         kind = endings[first].astype(np.int64)
         rest = ~common & (sums > 0)
@@ -209,20 +209,20 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         number = lambda values: pa.array(values, pa.int64())
         return pa.concat_tables([
             told.append_column("n", pa.nulls(len(told), pa.int64())).append_column("v", pa.nulls(len(told), pa.int64())),
-            pa.table([names, nothing, nothing, number(n.astype(np.int64)), number(v)], ["chunk", "hashes", "counts", "n", "v"]),
-            pa.table([pa.nulls(1, pa.int32()), pa.array([distinct[common].tobytes()], pa.binary()),
+            pa.table([names, nothing, nothing, nothing, number(n.astype(np.int64)), number(v)], told.column_names + ["n", "v"]),
+            pa.table([pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([distinct[common].tobytes()], pa.binary()),
                       pa.array([sums[common].tobytes()], pa.binary()), number([0]), number([0])],
-                     ["chunk", "hashes", "counts", "n", "v"])])
+                     told.column_names + ["n", "v"])])
 
     by_chunk = dealt.groupBy("_chunk")
     counted = materialize(
-        by_chunk.applyInArrow(send, "range int, chunk int, hashes binary, counts binary, endings binary")
-        .groupBy("range").applyInArrow(add, "chunk int, hashes binary, counts binary, n bigint, v bigint"), "word-counts")
-    tops = counted.where("chunk IS NULL").select("hashes", "counts").toPandas()
+        routes.to_ranges(by_chunk.applyInArrow(send, f"{BLOCK}, counts binary, endings binary"))
+        .groupBy("stop").applyInArrow(add, f"{BLOCK}, counts binary, n bigint, v bigint"), "word-counts")
+    tops = counted.where("stop IS NULL").select("hashes", "counts").toPandas()
     common = np.frombuffer(b"".join(tops.hashes), np.uint64)
     common_counts = np.frombuffer(b"".join(tops.counts), np.int64)[np.argsort(common)]
     common = np.sort(common)
-    sums = counted.where("chunk < 0").groupBy("chunk").agg(F.sum("n"), F.sum("v")).toPandas().to_numpy()
+    sums = counted.where("stop < 0").groupBy("stop").agg(F.sum("n"), F.sum("v")).toPandas().to_numpy()
     class_n, class_v = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for place, n, v in sums.tolist():
         class_n[int(-1 - place)], class_v[int(-1 - place)] = n, v
@@ -257,8 +257,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                         [key, "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = docs.schema[key].dataType.simpleString()
-    mine = counted.where("chunk >= 0").select("chunk", "hashes", "counts")
-    return by_chunk.cogroup(mine.groupBy("chunk")).applyInArrow(
+    mine = routes.to_chunks(counted.where("stop >= 0").select("stop", "senders", "hashes", "counts"))
+    return by_chunk.cogroup(mine.groupBy("stop")).applyInArrow(
         score, f"`{key}` {kind}, training boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
                "base_score double, score double")
 

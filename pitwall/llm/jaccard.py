@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.session import materialize
 
-from .chunks import Lookup, blocks, deal, mix, once_or_twice, shared_hashes, unpack, word_hashes
+from .chunks import BLOCK, Lookup, Routes, deal, mix, once_or_twice, unpack, word_hashes
 from .components import components
 
 #: Words of a shingle.
@@ -30,6 +30,8 @@ RADIUS = 1 - SHARE / WHOLE
 PIVOTS, LEAF = 8, 48
 #: Members of a region above which Spark divides it before a task joins it.
 REGION = 3000
+#: Bytes of packed shingle sets in one chunk.
+CHUNK_HASHES = 16_000_000
 
 
 def shingle_set(text: str | None) -> np.ndarray:
@@ -133,13 +135,13 @@ def _bounds(n: int) -> tuple[int, int]:
 def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row per document: ``key``, ``text_hash``, ``n_shingles``, and ``hashes`` (packed) unless it can have no partner."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    dealt, ranges = deal(rows, "key", "text")
+    dealt, routes = deal(rows, "key", "text")
 
     def send(table: pa.Table) -> pa.Table:
         sets = [shingle_set(t) for t in table.column("text").to_pylist()]
         least = [s[:_bounds(len(s))[0]] for s in sets]
         owners = np.repeat(np.arange(len(sets)), [len(s) for s in least])
-        return blocks(table.column("_chunk")[0].as_py(), ranges, once_or_twice(np.concatenate(least), owners))
+        return routes.ask(table.column("_chunk")[0].as_py(), once_or_twice(np.concatenate(least), owners))
 
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
         known = Lookup(unpack(right, "hashes")) if right.num_rows else None
@@ -154,10 +156,9 @@ def shingle_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                          "n_shingles": pa.array(sizes, pa.int64()), "hashes": pa.array(kept, pa.binary())})
 
     by_chunk = dealt.withColumn("text_hash", F.xxhash64("text")).groupBy("_chunk")
-    shared = by_chunk.applyInArrow(send, "range int, chunk int, hashes binary").groupBy("range").applyInArrow(
-        shared_hashes, "chunk int, hashes binary, counts binary")
+    shared = routes.shared(by_chunk.applyInArrow(send, BLOCK))
     kind = rows.schema["key"].dataType.simpleString()
-    return by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(shared.groupBy("stop")).applyInArrow(
         keep, f"key {kind}, text_hash bigint, n_shingles bigint, hashes binary")
 
 
@@ -168,12 +169,12 @@ def candidate_sets(nodes: DataFrame) -> DataFrame:
     many sets its shingles are on average.
     """
     volume = nodes.agg(F.sum(F.octet_length("hashes"))).first()[0] or 0
-    ranges = max(1, -(-volume // 16_000_000))
-    by_chunk = nodes.select(F.pmod("node", F.lit(ranges)).cast("int").alias("_chunk"), "node", "hashes").groupBy("_chunk")
+    routes = Routes.between(-(-volume // CHUNK_HASHES))
+    by_chunk = nodes.select(F.pmod("node", F.lit(routes.chunks)).cast("int").alias("_chunk"), "node", "hashes").groupBy("_chunk")
 
     def send(table: pa.Table) -> pa.Table:
         hashes = np.sort(unpack(table, "hashes"))
-        return blocks(table.column("_chunk")[0].as_py(), ranges, hashes)
+        return routes.ask(table.column("_chunk")[0].as_py(), hashes)
 
     def keep(left: pa.Table, right: pa.Table) -> pa.Table:
         out = {"node": [], "hashes": [], "rarest": [], "typical": []}
@@ -195,9 +196,8 @@ def candidate_sets(nodes: DataFrame) -> DataFrame:
                 out["typical"].append(float(held.mean()))
         return pa.table({k: pa.array(out[k], t) for k, t in zip(out, (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.float64()))})
 
-    shared = by_chunk.applyInArrow(send, "range int, chunk int, hashes binary").groupBy("range").applyInArrow(
-        shared_hashes, "chunk int, hashes binary, counts binary")
-    return by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
+    shared = routes.shared(by_chunk.applyInArrow(send, BLOCK))
+    return by_chunk.cogroup(shared.groupBy("stop")).applyInArrow(
         keep, "node bigint, hashes binary, rarest array<bigint>, typical double")
 
 

@@ -20,19 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .chunks import (
-    Lookup,
-    Rolling,
-    answers,
-    blocks,
-    deal,
-    first_of_groups,
-    once_or_twice,
-    senders,
-    shared_hashes,
-    unpack,
-    word_hashes,
-)
+from .chunks import BLOCK, Lookup, Rolling, deal, first_of_groups, once_or_twice, senders, unpack, word_hashes
 
 #: Words of a window.
 WINDOW = 50
@@ -78,18 +66,18 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     input columns of the same names.
     """
     docs = docs.drop("n_words", "n_removed", "kept_sha256", "_chunk")
-    dealt, ranges = deal(docs, key, text)
+    dealt, routes = deal(docs, key, text)
     by_chunk = dealt.groupBy("_chunk")
 
     def send_anchors(table: pa.Table) -> pa.Table:
         own = Texts(table, key, text)
         starts, hashes = own.anchors()
-        return blocks(table.column("_chunk")[0].as_py(), ranges, once_or_twice(hashes, own.keys[own.doc[starts]]))
+        return routes.ask(table.column("_chunk")[0].as_py(), once_or_twice(hashes, own.keys[own.doc[starts]]))
 
     def send_windows(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows or not right.num_rows:
-            return blocks(0, 1, *[np.zeros(0, np.uint64)], check=np.zeros(0, np.uint64),
-                          least=np.zeros(0, np.int64), most=np.zeros(0, np.int64))
+            none = np.zeros(0, np.uint64)
+            return routes.ask(0, none, check=none, least=none, most=none)
         own = Texts(left, key, text)
         starts, hashes = own.anchors()
         hit, _ = Lookup(np.unique(unpack(right, "hashes"))).find(hashes)
@@ -105,8 +93,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         first, check, keys = first[order], check[order], keys[order]
         new = np.flatnonzero(first_of_groups(first, check))
         last = np.append(new[1:], len(keys))[:len(new)] - 1
-        return blocks(left.column("_chunk")[0].as_py(), ranges, first[new], check=check[new],
-                      least=keys[new], most=keys[last])
+        return routes.ask(left.column("_chunk")[0].as_py(), first[new], check=check[new], least=keys[new], most=keys[last])
 
     def earliest(table: pa.Table) -> pa.Table:
         hashes, check, chunks = unpack(table, "hashes"), unpack(table, "check"), senders(table)
@@ -115,7 +102,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         group = np.cumsum(first_of_groups(hashes[order], check[order])) - 1
         lowest = least[order][first_of_groups(group)][group]
         told = lowest < most[order]
-        return answers(chunks[order][told], hashes[order][told], check=check[order][told], least=lowest[told])
+        return routes.answer(chunks[order][told], hashes[order][told], check=check[order][told], least=lowest[told])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         own = Texts(left, key, text)
@@ -150,14 +137,13 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 .append_column("n_removed", pa.array(removed, pa.int64()))
                 .append_column("kept_sha256", pa.array(digests, pa.string())))
 
-    block = "range int, chunk int, hashes binary"
-    anchors = by_chunk.applyInArrow(send_anchors, block).groupBy("range").applyInArrow(
-        shared_hashes, "chunk int, hashes binary, counts binary")
-    windows = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(
-        send_windows, f"{block}, check binary, least binary, most binary").groupBy("range").applyInArrow(
-        earliest, "chunk int, hashes binary, check binary, least binary")
+    anchors = routes.shared(by_chunk.applyInArrow(send_anchors, BLOCK))
+    windows = by_chunk.cogroup(anchors.groupBy("stop")).applyInArrow(
+        send_windows, f"{BLOCK}, check binary, least binary, most binary")
+    known = routes.to_chunks(routes.to_ranges(windows).groupBy("stop").applyInArrow(
+        earliest, f"{BLOCK}, check binary, least binary"))
     schema = docs.schema.add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
-    return by_chunk.cogroup(windows.groupBy("chunk")).applyInArrow(cut, schema)
+    return by_chunk.cogroup(known.groupBy("stop")).applyInArrow(cut, schema)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from pitwall.llm import bpe, decontaminate, embeddings, extraction, hmm, jaccard, language, passages, revisits, samples, toxicity
+from pitwall.llm import bpe, chunks, decontaminate, embeddings, extraction, hmm, jaccard, language, passages, revisits, samples, toxicity
 
 R = random.Random(5)
 VOCABULARY = ["".join(R.choice("abcdefghij") for _ in range(R.randint(2, 6))) for _ in range(400)]
@@ -46,6 +46,13 @@ def docs(spark, texts):
     return spark.createDataFrame([(i, t, "x", 1) for i, t in texts], "doc_id bigint, text string, node string, hashes int")
 
 
+@pytest.fixture(params=["direct", "relays"])
+def routes(request, monkeypatch):
+    """Many small chunks that send to all ranges, or through relays."""
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", 12_000)
+    monkeypatch.setattr(chunks, "FANOUT", 4096 if request.param == "direct" else 4)
+
+
 def words(t):
     return (t or "").encode().split()
 
@@ -67,7 +74,7 @@ def test_tokens_equal_the_tokenizer_library(docs, texts):
     assert all(len(r.ids) == r.n_tokens for r in got)
 
 
-def test_removed_passages_equal_brute_force(docs, texts):
+def test_removed_passages_equal_brute_force(docs, texts, routes):
     last, first = 2**63, {}
     for i, t in texts:
         w = words(t)
@@ -89,7 +96,7 @@ def test_removed_passages_equal_brute_force(docs, texts):
 
 
 @pytest.mark.parametrize("region_size", [3000, 4])
-def test_near_duplicate_groups_equal_brute_force(docs, texts, region_size):
+def test_near_duplicate_groups_equal_brute_force(docs, texts, region_size, routes):
     sets = []
     for _, t in texts:
         w = [x.lower() for x in words(t)]
@@ -105,13 +112,24 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, region_size):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in got) == expected
 
 
+def test_rows_between_chunks_stay_far_below_the_square_of_the_text():
+    sent = {}
+    for n in (10_000, 160_000):
+        routes, hashes = chunks.Routes.between(n), chunks.mix(np.arange(200_000, dtype=np.uint64))
+        asked = routes.ask(n - 1, hashes)
+        sent[n] = len(asked)
+        assert sent[n] == routes.side == round(n**0.5)
+        assert set(chunks.senders(asked)) == {n - 1} and sorted(chunks.unpack(asked, "hashes")) == sorted(hashes)
+    assert sent[160_000] == 4 * sent[10_000]
+
+
 def test_leaked_items_are_found(spark, docs, texts):
     inside = " ".join(texts[6][1].split()[10:40])
     items = spark.createDataFrame([(1, inside), (2, prose(30)), (3, None), (4, ""), (1, inside)], "item_id int, text string")
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_items(docs, items).collect()} == {(6, 1)}
 
 
-def test_word_count_scores_are_exact_and_likelihoods_sum_to_one(docs, texts):
+def test_word_count_scores_are_exact_and_likelihoods_sum_to_one(docs, texts, routes):
     tokens = lambda t: [*(t or "").encode().lower().split(), b"\n"]
     trained = [t for i, t in texts if i is not None and i % 2 == 0]
     counts = Counter(w for t in trained for w in tokens(t))
