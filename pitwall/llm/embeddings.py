@@ -1,15 +1,15 @@
 """Near-duplicate embeddings through an inverted multi-index.
 
-Two codebooks, one for each half of a vector, form a grid of cells. A vector visits cells in
-order of the summed distances of its halves to their centres (the multi-sequence order) until
-vectors just similar enough would have been met with the target recall; candidates are then
-verified by their exact cosine.
+Two codebooks, one for each half of a vector, form a grid of cells, finer for larger tables. A
+vector takes cells from a heap, in order of the summed distances of its halves to their centroids
+(the multi-sequence order), until vectors just similar enough would have been met with the target
+recall; candidates are then verified by their exact cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,107 +19,75 @@ from pyspark.sql import functions as F
 from pitwall.session import materialize
 
 from .components import components
+from .neighbours import DRAWN_PER_CENTROID, MOST_CENTROIDS, MultiIndex, unit_vectors
 
 #: Least cosine of a link.
 COSINE = 0.93
-#: Centres of each codebook; the grid has their square.
-CENTRES = 12
-#: Vectors that the codebooks are fitted on.
-SAMPLE = 4000
 #: Share of partners at exactly the least cosine that the visited cells must hold.
 RECALL = 0.99
-#: Vectors on either side of one comparison.
-BLOCK = 2000
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.maximum((points**2).sum(1)[:, None] + (centres**2).sum(1) - 2 * points @ centres.T, 0)
-
-
-def _codebook(points: np.ndarray) -> np.ndarray:
-    """Centres by k-means, started from evenly spaced points."""
-    centres = points[np.linspace(0, len(points) - 1, min(CENTRES, len(points))).astype(int)]
-    for _ in range(15):
-        nearest = _distances(points, centres).argmin(1)
-        for k in range(len(centres)):
-            if (nearest == k).any():
-                centres[k] = points[nearest == k].mean(0)
-    return centres
-
-
-@dataclass
-class Grid:
-    """Codebooks for vectors of ``size`` dimensions; vectors of other sizes share one cell for each size."""
-
-    size: int
-    left: np.ndarray
-    right: np.ndarray
-    reach: float = np.inf
-
-    @classmethod
-    def fit(cls, vectors: np.ndarray) -> Grid:
-        """Codebooks of unit vectors, and how far beyond its nearest cell a vector searches."""
-        half = vectors.shape[1] // 2
-        grid = cls(vectors.shape[1], _codebook(vectors[:, :half].copy()), _codebook(vectors[:, half:].copy()))
-        # partners at the least cosine, in random directions
-        away = np.random.default_rng(0).normal(size=vectors.shape)
-        away -= (away * vectors).sum(1)[:, None] * vectors
-        away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
-        partners = COSINE * vectors + np.sqrt(1 - COSINE**2) * away
-        costs = grid.costs(vectors)
-        needed = costs[np.arange(len(costs)), grid.costs(partners).argmin(1)] - costs.min(1)
-        grid.reach = float(np.quantile(needed, RECALL)) + 1e-9
-        return grid
-
-    def costs(self, vectors: np.ndarray) -> np.ndarray:
-        """Distance of each vector to every cell of the grid."""
-        half = self.size // 2
-        left, right = _distances(vectors[:, :half], self.left), _distances(vectors[:, half:], self.right)
-        return (left[:, :, None] + right[:, None, :]).reshape(len(vectors), -1)
-
-    def visits(self, vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each vector's own cell, and the cells it visits in order of cost. Of two cells that would
-        visit each other only the lower one does, so each pair of vectors meets once."""
-        costs = self.costs(vectors)
-        home = costs.argmin(1)
-        order = np.argsort(costs, axis=1, kind="stable")
-        reached = np.take_along_axis(costs, order, 1) <= costs.min(1)[:, None] + self.reach
-        return home, [o[r & (o >= h)] for o, r, h in zip(order, reached, home)]
-
-
-def _units(packed: pa.ChunkedArray) -> list[np.ndarray]:
-    out = []
-    for v in packed.to_pylist():
-        v = np.array(v, float)
-        v /= np.abs(v).max()  # very large and very small components keep a finite norm
-        out.append(v / np.linalg.norm(v))
-    return out
+#: Vectors on either side of one task's comparison, and visitors compared at once.
+BLOCK, STEP = 4000, 500
+
+
+def search_reach(index: MultiIndex, vectors: np.ndarray) -> float:
+    """How much farther than its nearest cell a vector must search, judged by made-up partners of unit
+    ``vectors``: at exactly the least cosine, in random directions."""
+    away = np.random.default_rng(0).normal(size=vectors.shape)
+    away -= (away * vectors).sum(1)[:, None] * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1), 1e-12)[:, None]
+    cells = index.cells(COSINE * vectors + np.sqrt(1 - COSINE**2) * away)
+    costs = (side[np.arange(len(side)), cell] - side.min(1) for side, cell in zip(index.halves(vectors), cells))
+    return float(np.quantile(sum(costs), RECALL)) + 1e-9
+
+
+def visits(index: MultiIndex, reach: float, vectors: np.ndarray) -> Iterator[list[tuple[int, int]]]:
+    """For each vector, its own cell and then the others it visits. Of two cells that would visit each other
+    only the lower one does, so each pair of vectors meets once."""
+    for left, right, cells in zip(*index.halves(vectors), index.traverse(vectors)):
+        home = next(cells)
+        limit = left[home[0]] + right[home[1]] + reach
+        near = takewhile(lambda c: left[c[0]] + right[c[1]] <= limit, cells)
+        yield [home, *(c for c in near if c > home)]
 
 
 def compare(table: pa.Table) -> pa.Table:
     """Links between the visitors of a block and the vectors at home in it: for each vector its number of
-    linked vectors (``links``, copies counted), and pairs (``b`` not NULL) that connect all of them."""
-    nodes, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-    at_home = table.column("at_home").to_numpy()
-    vectors = np.stack(_units(table.column("embedding")))
+    linked vectors (``links``, copies counted), and pairs (``b`` not NULL) that connect all of them.
+
+    A block holds cells with one left centroid, ``shelf``; ``rights`` names those that a visitor compares with.
+    """
+    nodes, copies, l, r = (table.column(c).to_numpy() for c in ("node", "copies", "l", "r"))
+    shelf, at_home = table.column("shelf")[0].as_py(), table.column("at_home").to_numpy()
+    vectors = unit_vectors(table.column("embedding").combine_chunks(), table.column("size")[0].as_py())
     home, guests = np.flatnonzero(at_home), np.flatnonzero(~at_home)
-    near = vectors[guests] @ vectors[home].T >= COSINE
-    # a vector that visits its own cell meets each neighbour there once
-    same = table.column("own_cell").to_numpy()[guests]
-    near &= ~same[:, None] | (nodes[guests][:, None] < nodes[home])
+    home = home[np.argsort(r[home], kind="stable")]
+    rights = table.column("rights").to_pylist()
+    visitor = np.repeat(guests, [len(rights[g]) for g in guests])
+    wanted = np.array([cell for g in guests for cell in rights[g]], np.int64)
+    order = np.argsort(wanted, kind="stable")
+    visitor, wanted = visitor[order], wanted[order]
     names, place = np.unique(nodes, return_inverse=True)
-    links = np.bincount(place[guests], near @ copies[home], len(names)) + np.bincount(place[home], copies[guests] @ near, len(names))
-    classes, pairs = np.arange(len(names)), []
-    for g, row in zip(place[guests], near):
-        found = place[home[row]]
-        for c in np.unique(classes[found]):
-            if c != classes[g]:
-                pairs.append((names[g], names[found[classes[found] == c][0]]))
-                classes[classes == c] = classes[g]
+    links, classes, pairs = np.zeros(len(names), np.int64), np.arange(len(names)), []
+    for cell in np.unique(r[home]):
+        members = home[slice(*np.searchsorted(r[home], [cell, cell + 1]))]
+        callers = visitor[slice(*np.searchsorted(wanted, [cell, cell + 1]))]
+        for some in (callers[i:i + STEP] for i in range(0, len(callers), STEP)):
+            near = vectors[some] @ vectors[members].T >= COSINE
+            # a vector that visits its own cell meets each neighbour there once
+            own = (l[some] == shelf) & (r[some] == cell)
+            near &= ~own[:, None] | (nodes[some][:, None] < nodes[members])
+            links[place[some]] += near @ copies[members]
+            links[place[members]] += copies[some] @ near
+            for i in np.flatnonzero(near.any(1)):
+                g, found = place[some[i]], place[members[near[i]]]
+                for c in np.unique(classes[found]):
+                    if c != classes[g]:
+                        pairs.append((names[g], names[found[classes[found] == c][0]]))
+                        classes[classes == c] = classes[g]
     told = np.flatnonzero(links)
     a = np.concatenate([names[told], np.array([p[0] for p in pairs], np.int64)])
     b = pa.array([None] * len(told) + [int(p[1]) for p in pairs], pa.int64())
-    return pa.table({"a": a, "b": b, "links": np.concatenate([links[told], np.zeros(len(pairs))]).astype(np.int64)})
+    return pa.table({"a": a, "b": b, "links": np.concatenate([links[told], np.zeros(len(pairs), np.int64)])})
 
 
 def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label") -> DataFrame:
@@ -138,41 +106,50 @@ def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
         F.count("*").alias("copies"), F.min("key").alias("least"), F.first("label").alias("label"),
         F.first("embedding").alias("embedding")).withColumn("size", F.size("embedding")), "vectors")
     common = nodes.groupBy("size").count().orderBy(F.desc("count"), F.desc("size")).first()
-    size = common["size"] if common else 0
-    drawn = nodes.where(F.col("size") == size).orderBy(F.xxhash64("node"), "node").limit(SAMPLE).select("embedding").toArrow()
-    grid = Grid.fit(np.stack(_units(drawn.column(0)))) if size > 1 else Grid(-1, np.zeros((1, 0)), np.zeros((1, 0)))
-    shared = rows.sparkSession.sparkContext.broadcast(grid)
-
-    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grid = shared.value
+    size, count = (common["size"], common["count"]) if common else (2, 0)
+    centroids = min(MOST_CENTROIDS, max(1, round(count ** (1 / 3))))
+    drawn = nodes.where(F.col("size") == size).orderBy(F.xxhash64("node"), "node").limit(DRAWN_PER_CENTROID * centroids).select("embedding").toArrow()
+    sample = unit_vectors(drawn.column(0).combine_chunks(), size) if len(drawn) else np.eye(size)
+    index = MultiIndex.fit(sample, centroids)
+    reach = search_reach(index, sample)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each vector's own cell, and the right centroids it visits for each left one. Vectors of an uncommon size share one cell."""
         for batch in batches:
-            sizes, vectors = batch.column(1).to_numpy(), _units(batch.column(2))
-            home, cells = np.zeros(len(sizes), np.int64), [np.zeros(1, np.int64)] * len(sizes)
-            fits = np.flatnonzero(sizes == grid.size)
+            cells = [[(0, 0)]] * len(batch)
+            fits = np.flatnonzero(batch.column("size").to_numpy() == index.size)
             if len(fits):
-                home[fits], found = grid.visits(np.stack([vectors[i] for i in fits]))
-                for i, f in zip(fits, found):
-                    cells[i] = f
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(home), pa.array(cells, pa.list_(pa.int64()))],
-                                             ["node", "home", "cells"])
-
-    placed = nodes.select("node", "size", "embedding").mapInArrow(visit, "node bigint, home bigint, cells array<bigint>")
-    placed = materialize(nodes.select("node", "label", "size").join(placed, "node"), "cells")
-    cell = ["label", "size", "cell"]
-    homes = placed.select("node", "label", "size", F.col("home").alias("cell"))
-    guests = placed.select("node", "label", "size", "home", F.explode("cells").alias("cell"))
-    slices = lambda rows, name: rows.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    grids = slices(homes, "home_slices").join(slices(guests, "guest_slices"), cell)
-    own = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
+                units = unit_vectors(batch.column("embedding").take(pa.array(fits)), index.size)
+                for i, found in zip(fits, visits(index, reach, units)):
+                    cells[i] = found
+            shelves = []
+            for found in cells:
+                by_left: dict[int, list[int]] = {}
+                for left, right in found:
+                    by_left.setdefault(left, []).append(right)
+                shelves.append([{"shelf": left, "rights": rights} for left, rights in by_left.items()])
+            kind = pa.list_(pa.struct([("shelf", pa.int64()), ("rights", pa.list_(pa.int64()))]))
+            home = np.array([found[0] for found in cells], np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(home[:, 0]), pa.array(home[:, 1]), pa.array(shelves, kind)],
+                                             [*batch.schema.names, "l", "r", "visits"])
+
+    kind = nodes.schema["embedding"].dataType.simpleString()
+    placed = materialize(nodes.select("node", "copies", "label", "size", "embedding").mapInArrow(
+        place, f"node bigint, copies bigint, label string, size int, embedding {kind}, l bigint, r bigint, "
+               "visits array<struct<shelf: bigint, rights: array<bigint>>>"), "vector-cells")
+    own = ["node", "copies", "label", "size", "embedding", "l", "r"]
+    homes = placed.select(*own, F.col("l").alias("shelf"), F.lit(None).cast("array<bigint>").alias("rights"), F.lit(True).alias("at_home"))
+    guests = placed.select(*own, F.explode("visits").alias("visit")).select(*own, "visit.*", F.lit(False).alias("at_home"))
+    # crowded shelves are cut into slices, and every slice of vectors meets every slice of visitors
+    block = ["label", "size", "shelf"]
+    slices = lambda rows, name: rows.groupBy(*block).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    counts = slices(homes, "home_slices").join(slices(guests, "guest_slices"), block)
+    one = lambda n: F.array(F.pmod(F.xxhash64("node"), F.col(n)).cast("int"))
     every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    at_home = homes.join(grids, cell).select(
-        "node", *cell, F.lit(True).alias("at_home"), F.lit(True).alias("own_cell"), own("home_slices").alias("h"), every("guest_slices").alias("g"))
-    visiting = guests.join(grids, cell).select(
-        "node", *cell, F.lit(False).alias("at_home"), (F.col("home") == F.col("cell")).alias("own_cell"), every("home_slices").alias("h"), own("guest_slices").alias("g"))
-    blocks = at_home.unionByName(visiting).withColumn("h", F.explode("h")).withColumn("g", F.explode("g"))
-    blocks = blocks.select("node", "at_home", "own_cell", F.xxhash64(*cell, "h", "g").alias("block"))
-    found = materialize(blocks.join(nodes.select("node", "copies", "embedding"), "node").groupBy("block").applyInArrow(
-        compare, "a bigint, b bigint, links bigint"), "vector-links")
+    blocks = homes.join(counts, block).withColumns({"h": one("home_slices"), "g": every("guest_slices")}).unionByName(
+        guests.join(counts, block).withColumns({"h": every("home_slices"), "g": one("guest_slices")}))
+    blocks = blocks.withColumn("h", F.explode("h")).withColumn("g", F.explode("g")).drop("home_slices", "guest_slices")
+    found = materialize(blocks.groupBy(*block, "h", "g").applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
     joined = components(found.where("b IS NOT NULL"))
     named = nodes.select("node", "copies", "least").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))

@@ -185,17 +185,32 @@ def test_offending_sentences_are_located():
     assert [s.strip() for s, p in tool.sentence_scores(text) if p > 0.5] == ["What a vile thing"]
 
 
-def test_embedding_links(spark):
+@pytest.mark.parametrize("everywhere", [False, True])
+def test_embedding_links(spark, monkeypatch, everywhere):
+    """Nearly all links are found; when searches visit every cell, links and components equal brute force."""
+    if everywhere:
+        monkeypatch.setattr(embeddings, "search_reach", lambda index, vectors: float("inf"))
+        monkeypatch.setattr(embeddings, "BLOCK", 20)
     base = np.random.default_rng(0).normal(size=(150, 16))
-    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(np.concatenate([base, base[:60] + 0.05]))]
+    rows = [(i, v.tolist(), i % 2) for i, v in enumerate(np.concatenate([base, base[:60] + 0.05, base[:40] - 0.2]))]
+    rows += [(800, [1.0, 2.0], 1), (801, [1.0, 2.1], 1), (802, [3.0], 1), (803, [3.0, 6.0], 1), (804, [-1.0, 2.0], 1)]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [1.0, None], 1), (904, base[0].tolist(), None)]
     frame = spark.createDataFrame([*rows, rows[0], *odd], "vec_id int, embedding array<double>, label int")
     got = embeddings.link_embeddings(frame).collect()
-    vectors, labels = np.array([r[1] for r in [*rows, rows[0]]]), np.array([r[2] for r in [*rows, rows[0]]])
-    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-    links = ((unit @ unit.T >= 0.93) & (labels[:, None] == labels)).sum() - len(unit)
-    assert 0.9 * links <= sum(r.n_links for r in got) <= links
-    assert all(r.n_links == 0 and r.kept for r in got if r.vec_id >= 900) and len(got) == len(rows) + 6
+    every = [*rows, rows[0]]
+    unit = [np.array(v) / np.linalg.norm(v) for _, v, _ in every]
+    near = [[j for j, w in enumerate(unit) if j != i and len(w) == len(v) and every[i][2] == every[j][2] and v @ w >= 0.93]
+            for i, v in enumerate(unit)]
+    component = [r[0] for r in every]
+    for _ in every:
+        component = [min([component[i], *(component[j] for j in found)]) for i, found in enumerate(near)]
+    links = sum(map(len, near))
+    assert links > 100 and 0.9 * links <= sum(r.n_links for r in got) <= links
+    if everywhere:
+        expected = Counter((r[0], len(found), c) for r, found, c in zip(every, near, component))
+        assert Counter((r.vec_id, r.n_links, r.component_id) for r in got if r.vec_id < 900) == expected
+    assert all(r.n_links == 0 and r.kept for r in got if r.vec_id >= 900) and len(got) == len(every) + 5
+    assert embeddings.link_embeddings(frame.limit(0)).count() == 0
 
 
 def test_article_without_its_surroundings(spark):
