@@ -235,6 +235,24 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].headers == {"etag": 'W/"2"', "content-type": "t", "age": "7"}
 
 
+def test_revisits_equal_brute_force(spark):
+    """Many captures of a few pages, over several hours, with equal times and many spellings."""
+    ways = ("http://a.org/{}", "https://www.A.org/{}/", "http://a.org:80/{}#x", "a.org/{}?utm_medium=m")
+    rng = random.Random(1)
+    rows = [(i, rng.randrange(5), rng.randrange(0, 30_000, 300), rng.choice([200, 200, 304, 304, 404])) for i in range(400)]
+    frame = spark.createDataFrame([(i, rng.choice(ways).format(p), at, status, {"ETag": "1"}, f"text {i}" if status == 200 else None)
+                                   for i, p, at, status in rows],
+                                  "record_id int, url string, at int, status int, headers map<string,string>, payload string")
+    expected = {}
+    for i, page, at, status in rows:
+        if status == 304:
+            earlier = [(t, j) for j, p, t, s in rows if s == 200 and p == page and t < at]
+            expected[i] = max(earlier)[1] if earlier else None
+    got = revisits.resolve_revisits(frame.selectExpr("*", "timestamp_seconds(at) captured_at")).collect()
+    assert {r.record_id: r.refers_to for r in got} == expected and len(got) == len(expected)
+    assert all(r.payload == (None if r.refers_to is None else f"text {r.refers_to}") for r in got)
+
+
 def test_operators_take_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
