@@ -149,7 +149,8 @@ def link_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embeddi
     blocks = homes.join(counts, block).withColumns({"h": one("home_slices"), "g": every("guest_slices")}).unionByName(
         guests.join(counts, block).withColumns({"h": every("home_slices"), "g": one("guest_slices")}))
     blocks = blocks.withColumn("h", F.explode("h")).withColumn("g", F.explode("g")).drop("home_slices", "guest_slices")
-    found = materialize(blocks.groupBy(*block, "h", "g").applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
+    # one key for each block: grouped by columns of the join above, all slices of a shelf would stay in its task
+    found = materialize(blocks.withColumn("block", F.xxhash64(*block, "h", "g")).groupBy("block").applyInArrow(compare, "a bigint, b bigint, links bigint"), "vector-links")
     joined = components(found.where("b IS NOT NULL"))
     named = nodes.select("node", "copies", "least").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     ids = named.groupBy("component").agg(F.min("least").alias("component_id"))
