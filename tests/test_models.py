@@ -74,6 +74,24 @@ def test_saved_forest_scores_identically(prepared, forest, tmp_path):
     assert joined.filter(F.abs(F.col("a") - F.col("b")) > 1e-12).count() == 0
 
 
+def test_a_large_forest_scores_in_slices_as_in_one(prepared, forest, monkeypatch):
+    test = prepared.filter(F.col("split") == "test")
+    scores = lambda: ml.score(forest, test, keep=ENTRY_KEY).orderBy(*ENTRY_KEY).collect()
+    whole = scores()
+    limit = forest.stages[-1].totalNumNodes // 3
+    slices = ml.forest_slices(forest.stages[-1], limit)
+    assert len(slices) > 2 and sum(len(s.treeWeights) for s in slices) == 200
+    assert all(s.totalNumNodes <= limit for s in slices)
+    monkeypatch.setattr(ml, "NODES_PER_TASK", limit)
+    sliced = scores()
+    assert [r[:4] for r in sliced] == [r[:4] for r in whole]
+    assert [r.probability for r in sliced] == pytest.approx([r.probability for r in whole], abs=1e-12)
+
+
+def test_split_statistics_leave_room_for_other_tasks(forest):
+    assert forest.stages[-1].getMaxMemoryInMB() <= 256
+
+
 def test_auc_agrees_with_mllib(prepared, forest):
     scored = ml.score(forest, prepared.filter(F.col("split") == "test"), keep=[LABEL])
     ours = ev.roc_auc(scored.select(F.lit("forest").alias("model"),
