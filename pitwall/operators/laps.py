@@ -2,7 +2,8 @@
 they wear, and the laps at which a driver's pace shifts.
 
 Laps cross one exchange, by race. A race has some thousand laps however many races there are, so
-windows and grouped fits over one race stay small, also for a driver entered everywhere.
+windows and grouped fits over one race stay small, also for a driver entered everywhere. More
+races make more tasks, each with about as many laps as before.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import KNOWN_COMPOUNDS, wall_clock_micros
-from pitwall.operators.collect import LAP_KEY, SENTINEL, completed_races
+from pitwall.operators.collect import LAP_KEY, SENTINEL, completed_races, deal
 from pitwall.sources.schemas import RACE_KEY
 
 #: A lap within this share (in hundredths) of the driver's fastest in the race counts as run at full pace.
@@ -23,9 +24,10 @@ FULL_PACE = 107
 def race_laps(laps: DataFrame, *columns: str, events: DataFrame | None = None) -> DataFrame:
     """Each lap once, dealt by race, with ``columns``; with ``events``, only laps of races that
     are not tests."""
+    count = laps.count()
     if events is not None:
         laps = laps.join(completed_races(events).select("event_id"), on="event_id", how="left_semi")
-    return laps.select(*LAP_KEY, *columns).repartition("event_id").distinct()
+    return deal(laps.select(*LAP_KEY, *columns), "event_id", count=count).distinct()
 
 
 def weather_at_lap(laps: DataFrame, weather: DataFrame) -> DataFrame:

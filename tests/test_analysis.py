@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pitwall.operators import collect, laps, strength
 
@@ -46,6 +47,14 @@ def test_weather_is_that_of_the_latest_sample_before(spark):
     assert got == {(1, "A", 1): (None,) * 3, (1, "A", 2): first, (1, "A", 3): first, (1, "B", 1): second, (2, "A", 1): (None,) * 3}
 
 
+def test_more_laps_make_more_tasks_not_larger_ones(spark, events, monkeypatch):
+    monkeypatch.setattr(collect, "LAPS_PER_TASK", 10)
+    table = lap_table(spark, [(race, "AAA", n, 90000, 90 * n) for race in range(1, 101) for n in range(1, 11)])
+    for dealt in (laps.race_laps(table), laps.race_laps(table, events=events), collect.distinct_laps(table)):
+        assert dealt.rdd.getNumPartitions() == 100
+    assert max(r["count"] for r in laps.race_laps(table).groupBy(F.spark_partition_id()).count().collect()) <= 60
+
+
 def test_lap_chart_with_a_lapped_car_and_a_missing_time(spark, events):
     rows = [(1, "A", 1, 90_000, 0), (1, "A", 2, 90_000, 90), (1, "A", 3, 95_000, 180),
             (1, "B", 1, 91_000, 0), (1, "B", 2, None, 91), (1, "B", 3, 90_000, 179.5), (1, "B", 3, 90_000, 179.5),
