@@ -130,13 +130,15 @@ def race_strategies(entries: DataFrame, events: DataFrame, laps: DataFrame) -> D
     n = F.size("ordinary")
     middle = lambda place: F.try_element_at("ordinary", place.cast("int"))
     twice_median = middle(F.floor((n + 1) / 2)) + middle(F.floor(n / 2) + 1)
+    # only the results of a drive go on to the joins, not its lap times
+    drives = drives.select(
+        "event_id", "driver", F.array_join("stints.compound", "-").alias("strategy"), "stops",
+        F.when(F.col("measured") > 0, (F.col("lost") - F.col("measured") * F.when(n > 0, twice_median)) / 1000.0).alias("stop_loss_seconds"))
     drives = drives.join(events.select("event_id", "series_id", "year", F.col("event_name").alias("race_name")), "event_id")
     gained = F.when((F.col("grid_position") != 0) & (F.col("grid_position") != SENTINEL) & (F.col("finish_position") != SENTINEL),
                     F.col("grid_position") - F.col("finish_position"))
     return entries.join(drives.withColumnRenamed("driver", "driver_abbreviation"), [*RACE_KEY, "driver_abbreviation"], "left").select(
-        *RACE_KEY, "driver_abbreviation", F.array_join("stints.compound", "-").alias("strategy"), "stops",
-        F.when(F.col("measured") > 0, (F.col("lost") - F.col("measured") * F.when(n > 0, twice_median)) / 1000.0).alias("stop_loss_seconds"),
-        gained.alias("places_gained"), "finish_position")
+        *RACE_KEY, "driver_abbreviation", "strategy", "stops", "stop_loss_seconds", gained.alias("places_gained"), "finish_position")
 
 
 def strategy_summary(strategies: DataFrame) -> DataFrame:
