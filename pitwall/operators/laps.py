@@ -42,7 +42,7 @@ def weather_at_lap(laps: DataFrame, weather: DataFrame) -> DataFrame:
         weather.select("event_id", F.col("sample_time").alias("_at"), F.struct(*values).alias("_sample")), allowMissingColumns=True)
     # at equal times the sample comes first
     order = Window.partitionBy("event_id").orderBy(F.col("_at").asc_nulls_first(), F.col("_sample").isNull(), "_sample")
-    line = line.repartition("event_id").withColumn("_sample", F.last("_sample", ignorenulls=True).over(
+    line = deal(line, "event_id").withColumn("_sample", F.last("_sample", ignorenulls=True).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     return line.filter(F.col("lap_number").isNotNull()).select(*LAP_KEY, *[F.col(f"_sample.{v}").alias(v) for v in values]).distinct()
 
