@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,17 +50,28 @@ class Tokens:
     sizes: np.ndarray  # tokens of each text
 
     @classmethod
-    def read(cls, texts: list[str | None]) -> Tokens:
-        words, sizes = [], []
-        for t in texts:
-            own = t.encode("utf-8", "replace").lower().split() if t else []
-            own.append(b"\n")
-            words += own
-            sizes.append(len(own))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        endings = np.fromiter((int.from_bytes(words[i][-3:], "little") for i in first.tolist()), np.int64, len(first))
-        return cls(hashes, endings * 2654435761 % 2**32 * ENDINGS >> 32, which, np.array(sizes, np.int64))
+    def read(cls, texts: list[str | None] | pa.Array) -> Tokens:
+        """``texts`` are strings in a list or an Arrow array. Each distinct word is hashed once."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(pa.array(texts, pa.string()), "")))
+        words, text = split.flatten(), pc.list_parent_indices(split)
+        full = pc.not_equal(words, "")  # white space at either end of a text leaves an empty piece
+        coded = words.filter(full).dictionary_encode()
+        sizes = np.bincount(text.filter(full).to_numpy(), minlength=len(texts)) + 1
+        _, offsets, letters = coded.dictionary.buffers()
+        ends = np.frombuffer(offsets, np.int32, len(coded.dictionary) + 1).astype(np.int64)
+        letters = (letters.to_pybytes() if letters else b"")[:ends[-1]] + b"\n"
+        ends = np.append(ends, len(letters))
+        distinct = (letters[a:b] for a, b in pairwise(ends.tolist()))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(ends) - 1)
+        hashes, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+        which = np.full(sizes.sum(), place[-1])
+        inside = np.ones(len(which), bool)
+        inside[np.cumsum(sizes) - 1] = False
+        which[inside] = place[coded.indices.to_numpy()]
+        starts, ends = np.maximum(ends[:-1], ends[1:] - 3)[first], ends[1:][first]
+        letters = np.frombuffer(letters + b"\0\0", np.uint8)
+        endings = sum(np.where(starts + k < ends, letters[starts + k].astype(np.int64), 0) << 8 * k for k in range(3))
+        return cls(hashes, endings * 2654435761 % 2**32 * ENDINGS >> 32, which, sizes)
 
     def classes(self, common: np.ndarray) -> np.ndarray:
         """Class of each distinct word; ``common`` holds the sorted hashes of common words."""
@@ -80,37 +93,35 @@ class Model:
         begins = (np.cumsum(sizes) - sizes)[order]
         steps = int(sizes.max(initial=0))
         active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(steps), side="right")
+        # the first tokens of all texts, then the second ones, and so on: each step reads one stretch of memory
+        if steps:
+            classes = classes[np.concatenate([begins[:n] + t for t, n in enumerate(active.tolist())])]
+        edges = [0, *np.cumsum(active).tolist()]
         total = np.zeros(len(sizes))
         now = np.tile(self.start, (len(sizes), 1))
         if learn:
             alphas, scales = np.zeros((len(classes), len(self.start))), np.zeros(len(classes))
-        for t in range(steps):
-            n = active[t]
-            at = begins[:n] + t
-            now = (now[:n] @ self.moves if t else now[:n]) * self.emits[classes[at]]
+        for a, b in zip(edges, edges[1:]):
+            now = (now[:b - a] @ self.moves if a else now) * self.emits[classes[a:b]]
             scale = now.sum(1)
             now /= scale[:, None]
-            total[:n] += np.log(scale)
+            total[:b - a] += np.log(scale)
             if learn:
-                alphas[at], scales[at] = now, scale
+                alphas[a:b], scales[a:b] = now, scale
         out = np.empty(len(sizes))
         out[order] = total
         if not learn:
             return out
         moves, back = np.zeros_like(self.moves), np.ones((0, len(self.start)))
-        for t in range(steps - 1, -1, -1):
-            n = active[t]
-            at = begins[:n] + t
+        for a, b in zip(edges[-2::-1], edges[:0:-1]):
             if len(back):
-                later = at[:len(back)]
-                moves += alphas[later].T @ back
+                moves += alphas[a:a + len(back)].T @ back
                 back = back @ self.moves.T
-            back = np.concatenate([back, np.ones((n - len(back), len(self.start)))])
-            alpha = alphas[at]
-            alphas[at] = alpha * back  # from here on the posterior of each state
-            back = back * self.emits[classes[at]] / scales[at][:, None]
+            back = np.concatenate([back, np.ones((b - a - len(back), len(self.start)))])
+            alphas[a:b] *= back  # from here on the posterior of each state
+            back *= self.emits[classes[a:b]] / scales[a:b, None]
         emits = np.stack([np.bincount(classes, g, len(self.emits)) for g in alphas.T], 1)
-        return out, alphas[begins].sum(0), moves * self.moves, emits
+        return out, alphas[:len(sizes)].sum(0), moves * self.moves, emits
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
         """The model that the expected counts give; every class keeps some probability in every state."""
@@ -146,7 +157,7 @@ def baum_welch(texts: DataFrame, common: np.ndarray, model: Model) -> tuple[Mode
         start, moves, emits = (np.zeros_like(x) for x in (model.start, model.moves, model.emits))
         likelihood = np.zeros_like(start)  # in the first place
         for batch in batches:
-            own = Tokens.read(batch.column(0).to_pylist())
+            own = Tokens.read(batch.column(0))
             found = model.forward(own.classes(common)[own.which], own.sizes, learn=True)
             start, moves, emits = start + found[1], moves + found[2], emits + found[3]
             likelihood[0] += found[0].sum()
@@ -185,7 +196,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     often = max(3, COMMON * volume // 1_000_000)
 
     def send(table: pa.Table) -> pa.Table:
-        own = Tokens.read(table.column("_text").to_pylist())
+        own = Tokens.read(table.column("_text").combine_chunks())
         train = np.repeat(table.column("_train").to_numpy(), own.sizes)
         counts = np.bincount(own.which[train], minlength=len(own.hashes))
         return routes.ask(table.column("_chunk")[0].as_py(), own.hashes, counts=counts.astype(np.int64),
@@ -238,7 +249,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         common, model, class_n, class_v = shared.value
-        own = Tokens.read(left.column("_text").to_pylist())
+        own = Tokens.read(left.column("_text").combine_chunks())
         train = np.repeat(left.column("_train").to_numpy(), own.sizes)
         counts = np.bincount(own.which[train], minlength=len(own.hashes))
         if right.num_rows:
