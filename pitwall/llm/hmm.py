@@ -36,6 +36,8 @@ SAMPLE, WARM_PASSES = 1000, 20
 #: After that, Baum-Welch passes over every training document until one raises the
 #: log-likelihood by no more than this share.
 TOLERANCE = 0.001
+#: Bytes of text that are read at once in training, and tokens whose states are held at once. Longer texts count as one.
+PIECE_BYTES, HELD_TOKENS = 8_000_000, 500_000
 #: Hash of the mark that ends every text. No word equals it: words have no white space.
 END = xxhash.xxh3_64_intdigest(b"\n")
 
@@ -80,6 +82,13 @@ class Tokens:
         return np.where(own, ENDINGS + at, self.endings)
 
 
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in order, in slices of some ``PIECE_BYTES``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    edges = [0, *(np.flatnonzero(np.diff(ends // PIECE_BYTES)) + 1).tolist(), len(texts)]
+    return (texts.slice(a, b - a) for a, b in pairwise(edges))
+
+
 @dataclass
 class Model:
     start: np.ndarray
@@ -89,8 +98,19 @@ class Model:
     def forward(self, classes: np.ndarray, sizes: np.ndarray, learn: bool = False):
         """Natural log likelihood of each sequence of ``classes`` (end to end, of ``sizes``), and with
         ``learn`` the expected counts of starts, moves and emissions."""
+        # texts of like length go together, so that few steps serve few texts
         order = np.argsort(-sizes, kind="stable")
-        begins = (np.cumsum(sizes) - sizes)[order]
+        begins, filled = np.cumsum(sizes) - sizes, np.cumsum(sizes[order])
+        out = np.empty(len(sizes))
+        counts = [np.zeros_like(x) for x in (self.start, self.moves, self.emits)]
+        for own in np.split(order, np.flatnonzero(np.diff(filled // HELD_TOKENS)) + 1):
+            out[own], *found = self._together(classes, begins[own], sizes[own], learn)
+            for total, more in zip(counts, found):
+                total += more
+        return (out, *counts) if learn else out
+
+    def _together(self, classes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, learn: bool) -> tuple[np.ndarray, ...]:
+        """The same for some of the sequences, longest first, as a tuple; the states of all their tokens are held at once."""
         steps = int(sizes.max(initial=0))
         active = len(sizes) - np.searchsorted(np.sort(sizes), np.arange(steps), side="right")
         # the first tokens of all texts, then the second ones, and so on: each step reads one stretch of memory
@@ -108,10 +128,8 @@ class Model:
             total[:b - a] += np.log(scale)
             if learn:
                 alphas[a:b], scales[a:b] = now, scale
-        out = np.empty(len(sizes))
-        out[order] = total
         if not learn:
-            return out
+            return (total,)
         moves, back = np.zeros_like(self.moves), np.ones((0, len(self.start)))
         for a, b in zip(edges[-2::-1], edges[:0:-1]):
             if len(back):
@@ -121,7 +139,7 @@ class Model:
             alphas[a:b] *= back  # from here on the posterior of each state
             back *= self.emits[classes[a:b]] / scales[a:b, None]
         emits = np.stack([np.bincount(classes, g, len(self.emits)) for g in alphas.T], 1)
-        return out, alphas[:len(sizes)].sum(0), moves * self.moves, emits
+        return total, alphas[:len(sizes)].sum(0), moves * self.moves, emits
 
     def updated(self, start: np.ndarray, moves: np.ndarray, emits: np.ndarray) -> Model:
         """The model that the expected counts give; every class keeps some probability in every state."""
@@ -157,8 +175,8 @@ def baum_welch(texts: DataFrame, common: np.ndarray, model: Model) -> tuple[Mode
         start, moves, emits = (np.zeros_like(x) for x in (model.start, model.moves, model.emits))
         likelihood = np.zeros_like(start)  # in the first place
         for batch in batches:
-            own = Tokens.read(batch.column(0))
-            found = model.forward(own.classes(common)[own.which], own.sizes, learn=True)
+            read = [(own.classes(common).astype(np.int32)[own.which], own.sizes) for own in map(Tokens.read, pieces(batch.column(0)))]
+            found = model.forward(*map(np.concatenate, zip(*read)), learn=True)
             start, moves, emits = start + found[1], moves + found[2], emits + found[3]
             likelihood[0] += found[0].sum()
         both = np.concatenate([likelihood[None], start[None], moves, emits])
