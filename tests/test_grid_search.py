@@ -43,3 +43,11 @@ def test_every_candidate_is_scored_as_by_separate_fits(train):
             own.append(2 * hits / (sum(y for y, _ in rows) + sum(p for _, p in rows)))
         assert c["f1"] == pytest.approx(sum(own) / 2)
     assert model.stages[-1].getNumTrees == candidates[0]["maxIter"]
+
+
+def test_boosted_trees_need_no_cached_nodes(train):
+    data = ml._assembler(INPUTS).transform(train)
+    plain, cached = (ml.boosted_estimator(maxIter=4, maxDepth=4, subsamplingRate=0.8) for _ in range(2))
+    assert not plain.getCacheNodeIds()
+    trees = lambda estimator: [t.toDebugString.split("\n", 1)[1] for t in estimator.fit(data).trees]
+    assert trees(plain) == trees(cached.setCacheNodeIds(True))
