@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 from pyspark import RDD
-from pyspark.sql import Row
 
 
 def summed_loss(blocks: RDD, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """Log loss summed over all rows, its gradient and its curvature. The last of ``weights`` is the intercept."""
     shared, size = blocks.context.broadcast(weights), len(weights)
 
-    def add(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+    def add(rows: Iterator[tuple[bool, bytes]]) -> Iterator[np.ndarray]:
         weights = shared.value
         sums = np.zeros(1 + size + size * size)
         for _, block in rows:

@@ -12,10 +12,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.session import materialize
@@ -25,7 +25,9 @@ BLOCK_ROWS = 256
 
 
 def pack_rows(rows: DataFrame, inputs: Sequence[str], label: str, held: Column) -> RDD:
-    """``inputs`` and ``label`` of many rows in each row, as packed doubles, apart for rows where ``held`` is true."""
+    """``inputs`` and ``label`` of many rows in each row, as packed doubles, apart for rows where ``held`` is true.
+
+    They stay in memory, or on disk for lack of it, until the caller calls ``unpersist``."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -38,7 +40,9 @@ def pack_rows(rows: DataFrame, inputs: Sequence[str], label: str, held: Column)
     numbers = rows.select(*[c.cast("double") for c in (F.coalesce(held, F.lit(False)), *map(F.col, inputs), F.col(label))])
     packed = numbers.toDF(*[f"c{i}" for i in range(len(inputs) + 2)]).mapInArrow(pack, "held boolean, block binary")
     # a task that sums up blocks needs no more memory for more of them, so there are as many as cores
-    return materialize(packed, "network-rows").coalesce(rows.sparkSession.sparkContext.defaultParallelism).rdd
+    stored = materialize(packed, "network-rows").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    # blocks are kept as Python wrote them: to turn them from a table's rows each time takes longer than to judge weights
+    return stored.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def unpack_weights(weights: np.ndarray, layers: Sequence[int]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -78,7 +82,7 @@ def mean_losses(blocks: RDD, weights: np.ndarray, layers: Sequence[int]) -> tupl
     """Mean log loss of the rows to learn from, its gradient, and the mean log loss of held-out rows (0 without any)."""
     shared = blocks.context.broadcast(weights)
 
-    def add(rows: Iterator[Row]) -> Iterator[np.ndarray]:
+    def add(rows: Iterator[tuple[bool, bytes]]) -> Iterator[np.ndarray]:
         weights = shared.value
         sums = np.zeros(len(weights) + 4)  # rows and loss to learn from, the same held out, gradient
         for held, block in rows:

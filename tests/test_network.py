@@ -63,3 +63,16 @@ def test_training_that_cannot_improve_keeps_its_weights(rows, monkeypatch):
     model = models.train_mlp(rows.withColumn("race_date", F.current_date()), ["a", "b", "c"], "y", hidden=(5, 4))
     assert model.stages[-1].weights.toArray() == pytest.approx(
         network.unfitted(rows.sparkSession, LAYERS, "v", "y", seed=models.SEED).weights.toArray())
+
+
+def test_packed_rows_are_kept_while_training_and_no_longer(rows, monkeypatch):
+    kept, judge = [], models.mean_losses
+
+    def watched(blocks, weights, layers):
+        kept.append(blocks)
+        assert blocks.is_cached
+        return judge(blocks, weights, layers)
+
+    monkeypatch.setattr(models, "mean_losses", watched)
+    models.train_mlp(rows.withColumn("race_date", F.current_date()), ["a", "b", "c"], "y", hidden=(5, 4), max_iter=3)
+    assert kept and not kept[0].is_cached
