pace_changes: divide the laps of all drivers of a race together

Symptom: pace_changes took 930 CPU seconds per GB of laps, 789 of them in Python.
Evidence: the search for phases made some fifteen array operations per lap on one driver's few laps, so nearly all time went into starting them; building the result row by row came on top.
Fix: the same search now handles all drivers of a race at once, in blocks of bounded size, and the result is built by column.
Effect: at 1 GB of input CPU 1197 -> 486 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5865 -> 2408 s, shuffle 2.34 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1167 -> 563 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,6 +8,8 @@ races make more tasks, each with about as many laps as before.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,9 @@ from pitwall.sources.schemas import RACE_KEY
 #: A lap within this share (in hundredths) of the driver's fastest in the race counts as run at full pace.
 FULL_PACE = 107
 
+#: Laps of several drives that are divided into phases at once: a usual race, and little memory however uneven the drives.
+LAPS_TOGETHER = 16_384
+
 
 def race_laps(laps: DataFrame, *columns: str, events: DataFrame | None = None) -> DataFrame:
     """Each lap once, dealt by race, with ``columns``; with ``events``, only laps of races that
@@ -148,29 +153,52 @@ def strategy_summary(strategies: DataFrame) -> DataFrame:
         F.count("*").alias("drivers"), F.avg(finish).alias("mean_finish"), F.min(finish).alias("best_finish"))
 
 
-def steady_phases(times: np.ndarray, penalty: float) -> list[int]:
+def steady_phases(times: np.ndarray, penalty: float, drives: Sequence[int] = (0,)) -> list[int]:
     """Starts of the phases that minimise the squared differences from each phase's mean plus
     ``penalty`` per phase. Of equal totals, the fewest phases and then the earliest boundaries.
 
-    ``times`` are whole numbers; sums are exact, and totals that differ by less than their
-    rounding count as equal.
+    ``times`` are whole numbers, the laps of one drive or of several in a row, which start at
+    ``drives``; no phase reaches from one into the next. Sums are exact, and totals that differ
+    by less than their rounding count as equal.
     """
-    n = len(times)
-    times = times - int(np.median(times))
-    sums, squares = (np.concatenate([[0], np.cumsum(v)]) for v in (times, times**2))
-    best, count, following = np.zeros(n + 1), np.zeros(n + 1, int), np.zeros(n, int)
-    for i in range(n - 1, -1, -1):  # the best division of the laps from i on
-        ends = np.arange(i + 1, n + 1)
-        total = squares[ends] - squares[i] - (sums[ends] - sums[i]) ** 2 / (ends - i) + penalty + best[ends]
-        level = np.flatnonzero(total <= total.min() * (1 + 1e-13) + 1e-3)
-        j = level[count[ends[level]].argmin()]
-        best[i], count[i], following[i] = total[j], 1 + count[ends[j]], ends[j]
-    starts = [0]
-    while following[starts[-1]] < n:
-        starts.append(int(following[starts[-1]]))
+    firsts = np.asarray(drives)
+    laps = np.diff(firsts, append=len(times))
+    middle = [np.partition(drive, len(drive) // 2)[len(drive) // 2] for drive in np.split(times, firsts[1:])]
+    times = times - np.repeat(middle, laps)
+    following = np.zeros(len(times), int)  # where a phase that starts at a lap ends
+    waiting = np.argsort(-laps, kind="stable")
+    while len(waiting):  # some drives at a time, the longest first
+        together, waiting = np.split(waiting, [max(1, LAPS_TOGETHER // laps[waiting[0]])])
+        divide(times, penalty, (firsts + laps)[together], laps[together], following)
+    starts, following = [0], following.tolist()
+    while following[starts[-1]] < len(times):
+        starts.append(following[starts[-1]])
     return starts
 
 
+def divide(times: np.ndarray, penalty: float, ends: np.ndarray, laps: np.ndarray, following: np.ndarray) -> None:
+    """Set ``following`` for the drives that have ``laps`` laps up to ``ends``, the longest first.
+
+    Each drive is a row and all end in the last column. What a row has before the start of a
+    shorter drive is never looked at.
+    """
+    n = laps[0]
+    at = ends[:, None] - np.arange(n, -1, -1)
+    rows, lengths = np.arange(len(laps)), np.arange(1, n + 1)
+    sums, squares = (np.pad(v.cumsum(1), ((0, 0), (1, 0))) for v in (times[at[:, :-1]], times[at[:, :-1]] ** 2))
+    best, count, length = np.zeros(at.shape), np.zeros(at.shape, int), np.zeros(at.shape, int)
+    running = np.searchsorted(-laps, np.arange(n) - n, side="right").tolist()  # drives that have a lap in each column
+    for i in range(n - 1, -1, -1):  # the best division of the laps from i on
+        k = running[i]
+        total = squares[:k, i + 1:] - squares[:k, i, None] - (sums[:k, i + 1:] - sums[:k, i, None]) ** 2 / lengths[:n - i] + penalty + best[:k, i + 1:]
+        level = total <= total.min(1, keepdims=True) * (1 + 1e-13) + 1e-3
+        phases = np.where(level, count[:k, i + 1:], n)
+        j = phases.argmin(1)
+        best[:k, i], count[:k, i], length[:k, i] = total[rows[:k], j], 1 + phases[rows[:k], j], 1 + j
+    there = length > 0
+    following[at[there]] = (at + length)[there]
+
+
 def pace_changes(laps: DataFrame, penalty: float = 25.0) -> DataFrame:
     """Phases of steady pace of each driver in each race, over timed laps in order.
 
@@ -183,17 +211,16 @@ def pace_changes(laps: DataFrame, penalty: float = 25.0) -> DataFrame:
         """Phases of every driver of one race."""
         table = table.sort_by([("driver", "ascending"), ("lap_number", "ascending")])
         drivers, numbers, times = (table.column(c).to_numpy() for c in ("driver", "lap_number", "lap_time_ms"))
-        edges = [0, *(np.flatnonzero(drivers[1:] != drivers[:-1]) + 1).tolist(), len(drivers)]
-        rows = []
-        for a, b in zip(edges, edges[1:]):
-            starts = [*steady_phases(times[a:b], penalty * 1e6), b - a]
-            means = [times[a + s:a + e].sum() / (e - s) / 1000 for s, e in zip(starts, starts[1:])]
-            for k, (s, e) in enumerate(zip(starts, starts[1:])):
-                rows.append((table.column("event_id")[0].as_py(), drivers[a], k + 1, int(numbers[a + s]), int(numbers[a + e - 1]), e - s,
-                             float(means[k]), float(means[k] - means[k - 1]) if k else None))
-        schema = pa.schema([("event_id", pa.int64()), ("driver", pa.string()), ("phase", pa.int32()), ("first_lap", pa.int32()), ("last_lap", pa.int32()),
-                            ("laps", pa.int64()), ("mean_lap_seconds", pa.float64()), ("change_seconds", pa.float64())])
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+        drives = np.flatnonzero(np.append(True, drivers[1:] != drivers[:-1]))
+        starts = np.array(steady_phases(times, penalty * 1e6, drives))
+        laps = np.diff(starts, append=len(times))
+        means = np.add.reduceat(times, starts) / laps / 1000
+        opening = np.searchsorted(starts, drives)  # each driver's first phase
+        place = np.arange(len(starts)) - np.repeat(opening, np.diff(opening, append=len(starts)))
+        return pa.table({
+            "event_id": table.column("event_id").take(starts), "driver": table.column("driver").take(starts), "phase": pa.array(place + 1, pa.int32()),
+            "first_lap": pa.array(numbers[starts], pa.int32()), "last_lap": pa.array(numbers[starts + laps - 1], pa.int32()), "laps": laps,
+            "mean_lap_seconds": means, "change_seconds": pa.array(np.diff(means, prepend=0), mask=place == 0)})
 
     return timed.groupBy("event_id").applyInArrow(phases, (
         "event_id bigint, driver string, phase int, first_lap int, last_lap int, laps bigint, mean_lap_seconds double, change_seconds double"))

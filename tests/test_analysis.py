@@ -99,6 +99,24 @@ def test_phases_equal_exhaustive_search():
         assert laps.steady_phases(times.astype(np.int64), penalty) == every_division(times, penalty)
 
 
+def test_uneven_drives_are_divided_together_as_each_alone(monkeypatch):
+    r = np.random.default_rng(4)
+    for together in (1, 12, 1000):
+        monkeypatch.setattr(laps, "LAPS_TOGETHER", together)
+        for _ in range(30):
+            drives = [1000 * r.integers(80, r.choice([82, 90, 100]), size=n) for n in r.integers(1, 9, size=4)]
+            firsts = np.cumsum([0, *map(len, drives[:-1])])
+            alone = [int(first) + start for first, times in zip(firsts, drives) for start in every_division(times.astype(float), 4e6)]
+            assert [*laps.steady_phases(np.concatenate(drives), 4e6, firsts)] == alone
+
+
+def test_phases_of_laps_without_a_driver_or_race(spark):
+    rows = [(1, None, 1, 80_000, 0), (1, None, 2, 95_000, 80), (1, "A", 7, 90_000, 0), (1, "A", 7, 90_000, 0), (None, "A", 1, 70_000, 0)]
+    got = set(map(tuple, laps.pace_changes(lap_table(spark, rows)).collect()))
+    assert got == {(1, None, 1, 1, 1, 1, 80.0, None), (1, None, 2, 2, 2, 1, 95.0, 15.0), (1, "A", 1, 7, 7, 1, 90.0, None), (None, "A", 1, 1, 1, 1, 70.0, None)}
+    assert laps.pace_changes(lap_table(spark, rows).filter("lap_number > 9")).count() == 0
+
+
 def test_phases_of_two_drivers(spark):
     slow = [(1, "A", n, 90_000 if n < 6 else 100_000, n) for n in (1, 2, 4, 5, 6, 7, 8)]
     rows = [*slow, slow[0], (1, "A", 3, None, 3), (1, "B", 1, 80_000, 0)]
