@@ -83,8 +83,9 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fill_medians(spark: SparkSession, root: str, cols: Sequence[str] = MEDIAN_COLUMNS) -> DataFrame:
-    """Entry columns with NULLs replaced by the column median."""
-    entries = build_entries_table(spark, root).select(*ENTRY_KEY, *cols)
+    """Entry columns with NULLs replaced by the column median. The entries are written
+    once, as finding gaps and medians and filling them each read all rows."""
+    entries = materialize(build_entries_table(spark, root).select(*ENTRY_KEY, *cols), "entries-with-gaps")
     return ml.fill_medians(entries, list(cols))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
+from statistics import median
 
+import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -107,3 +109,14 @@ def test_snapshot_computes_only_the_features_asked_for(spark, tiny, monkeypatch)
     monkeypatch.setattr(modeling, "materialize", lambda df, name: written.extend(df.columns) or df)
     modeling.latest_snapshot(spark, tiny)
     assert len(written) == 9
+
+
+def test_medians_are_filled_from_entries_built_once(spark, odd):
+    filled = modeling.fill_medians(spark, odd)
+    assert not [f for f in filled.inputFiles() if "laps.parquet" in f]  # the laps are not reduced again for the result
+    before = entries(spark, odd).select(filled.columns)
+    assert filled.count() == before.count() and filled.dtypes == before.dtypes
+    known = [r.avg_air_temp for r in before.collect() if r.avg_air_temp is not None]
+    gaps = before.filter("avg_air_temp IS NULL").select("series_id", "year", "race_name", "driver_abbreviation")
+    values = [r.avg_air_temp for r in filled.join(gaps, gaps.columns).collect()]
+    assert values and values == pytest.approx([median(known)] * len(values))
